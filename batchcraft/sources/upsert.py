@@ -1,0 +1,55 @@
+"""Keyed upserts into a partitioned Parquet table, without a table format
+that supports MERGE.
+
+Only the partitions that the incoming rows touch are read and rewritten:
+the merged partitions are staged in a new folder, then swapped in by a
+dynamic partition overwrite, so the table is never read and overwritten by
+the same job.  Incoming rows replace stored rows with the same key, so
+applying the same rows twice leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace exactly the partitions of ``df`` in the table at ``path``."""
+    (df.repartition(partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+
+
+def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
+           partition_col: str) -> list:
+    """Insert or replace ``updates`` by ``keys`` in the table at ``path``,
+    partitioned by ``partition_col`` (a function of the keys).  Returns the
+    partition values touched."""
+    updates = updates.persist()
+    try:
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        if not touched:
+            return []
+        merged = updates
+        if path_exists(spark, path):
+            current = spark.read.schema(updates.schema).parquet(path).where(
+                F.col(partition_col).isin(touched))
+            kept = current.join(updates.select(*keys), list(keys), "left_anti")
+            merged = kept.unionByName(updates)
+            staging = f"{path.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
+            merged.write.parquet(staging)
+            merged = spark.read.schema(updates.schema).parquet(staging)
+        write_partitions(merged, path, partition_col)
+        return touched
+    finally:
+        updates.unpersist()
