@@ -100,9 +100,16 @@ def load_table(df: DataFrame, name: str, overwrite_partitions: bool = False) ->
     partition_cols = [c.name for c in df.sparkSession.catalog.listColumns(name) if c.isPartition]
     if partition_cols:
         out = out.hint("rebalance", *partition_cols)
-    writer = out.write
-    if overwrite_partitions:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.insertInto(name, overwrite=True)
-    else:
-        writer.insertInto(name)
+    if not overwrite_partitions:
+        out.write.insertInto(name)
+        return
+    # insertInto takes the overwrite mode from the session, not from writer
+    # options, so it is set for this statement only.
+    conf = df.sparkSession.conf
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(key)
+    conf.set(key, "dynamic")
+    try:
+        out.write.insertInto(name, overwrite=True)
+    finally:
+        conf.set(key, before)

@@ -4,7 +4,8 @@ that supports MERGE.
 Only the partitions that the incoming rows touch are read and rewritten:
 the merged partitions are staged in a new folder, then swapped in by a
 dynamic partition overwrite, so the table is never read and overwritten by
-the same job.  Incoming rows replace stored rows with the same key, so
+the same job.  Incoming rows replace stored rows with the same key (NULL
+equal to NULL), so
 applying the same rows twice leaves the table unchanged.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +46,10 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
         if path_exists(spark, path):
             current = spark.read.schema(updates.schema).parquet(path).where(
                 F.col(partition_col).isin(touched))
-            kept = current.join(updates.select(*keys), list(keys), "left_anti")
+            incoming = updates.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+            same_key = reduce(lambda a, b: a & b,
+                              [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+            kept = current.join(incoming, same_key, "left_anti")
             merged = kept.unionByName(updates)
             staging = f"{path.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
             merged.write.parquet(staging)
