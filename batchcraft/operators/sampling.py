@@ -44,20 +44,29 @@ def train_test_split(df: DataFrame, key: Sequence[str], fraction: float = 0.8, s
     return df.withColumn(part, F.when(u < F.lit(fraction), "train").otherwise("test"))
 
 
+# Target rows per hash bucket when undersampling: the one bucket that is ranked
+# row by row holds about this many rows, whatever the size of the input.
+ROWS_PER_BUCKET = 50_000
+
+
 def undersample(df: DataFrame, key: Sequence[str], label: str = "label", seed: int = 7,
-                buckets: int = 4096) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """All rows of the smaller class plus exactly as many rows of the larger
     class, drawn without replacement (label 1 counts as smaller on a tie).
 
     The larger class is ordered by a seeded hash of the key and cut at n
-    rows without a global sort: rows are counted per hash bucket (``buckets``
-    small numbers reach the driver), whole buckets below the cut are kept,
-    and only the one boundary bucket is ranked.
+    rows without a global sort: rows are counted per hash bucket (one small
+    count per bucket reaches the driver), whole buckets below the cut are
+    kept, and only the one boundary bucket is ranked.  Unless given,
+    ``buckets`` grows with the larger class so that bucket stays near
+    ``ROWS_PER_BUCKET`` rows.
     """
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     n0, n1 = counts.get(0, 0), counts.get(1, 0)
     small, large = (1, 0) if n1 <= n0 else (0, 1)
     n_small = min(n0, n1)
+    if buckets is None:
+        buckets = min(max(4096, -(-max(n0, n1) // ROWS_PER_BUCKET)), 1 << 20)
     h = seeded_hash(seed, *key)
     bucket = F.floor((h.cast("double") + 9.223372036854775808e18) / 1.8446744073709551616e19
                      * buckets).cast("int")

@@ -345,3 +345,18 @@ def compare_repeat_buyer_models(spark: SparkSession, data_dir: str) -> DataFrame
     return conf.join(areas, by).select(
         *by, "rows", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1",
         "auc_roc", "auc_pr")
+
+
+def repeat_buyer_rate_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant over the clean set: labelled pairs, repeat buyers among
+    them and their share, to see which shops keep their buyers."""
+    return _clean(spark, data_dir).groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("label") == 1).alias("repeat_buyers")
+    ).withColumn("rate", F.col("repeat_buyers") / F.col("pairs"))
+
+
+REPEAT_BUYER_RATE_BY_MERCHANT_SQL = "WITH c AS (" + CLEAN_SQL + """)
+SELECT merchant_id, count(*) AS pairs, count(*) FILTER (WHERE label = 1) AS repeat_buyers,
+       (count(*) FILTER (WHERE label = 1))::DOUBLE / count(*) AS rate
+FROM c GROUP BY merchant_id
+"""

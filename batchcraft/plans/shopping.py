@@ -325,3 +325,36 @@ def preview_log_rows(spark: SparkSession, data_dir: str, offset: int = 5, n: int
     item_id, action) order, with their position."""
     return ranking.limit_offset(_log(spark, data_dir), n, offset,
                                 ["user_id", "logged_at", "item_id", "action"])
+
+
+def top_brands_by_views_on_day(spark: SparkSession, data_dir: str, month: int = 11, day: int = 11,
+                               k: int = 10) -> DataFrame:
+    """The ten most viewed brands on one date (default 11 November); rows
+    with a NULL date or brand never count."""
+    views = agg.filter_action(_log(spark, data_dir), VIEW).where(
+        F.col("brand_id").isNotNull() & (F.col("month") == month) & (F.col("day") == day))
+    counts = agg.group_count(views, "brand_id")
+    return ranking.top_k(counts, "n", "brand_id", k).select("rank", "brand_id", "n")
+
+
+TOP_BRANDS_BY_VIEWS_ON_DAY_SQL = """
+WITH c AS (SELECT brand_id, count(*) AS n FROM user_log
+           WHERE action = 0 AND brand_id IS NOT NULL AND month = 11 AND day = 11 GROUP BY brand_id),
+     r AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, brand_id) AS INTEGER) AS rank,
+                  brand_id, n FROM c)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+
+def top_categories_by_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province, the ten categories with the most rows of any action."""
+    return _top_per_province(_log(spark, data_dir), "cat_id")
+
+
+TOP_CATEGORIES_BY_ATTENTION_SQL = """
+WITH c AS (SELECT province, cat_id, count(*) AS n FROM user_log GROUP BY province, cat_id),
+     r AS (SELECT province, CAST(row_number() OVER (PARTITION BY province
+                                                    ORDER BY n DESC, cat_id) AS INTEGER) AS rank,
+                  cat_id, n FROM c)
+SELECT * FROM r WHERE rank <= 10
+"""
