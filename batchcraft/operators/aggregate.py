@@ -47,7 +47,8 @@ def with_share_of_total(grouped: DataFrame, total: Column, part: str, total_name
     """Add a scalar total and ``part / total`` to every grouped row.
 
     ``total`` is a scalar subquery (``DataFrame.scalar()``), which Spark runs
-    once and inlines, instead of joining every row with a one-row table.
+    once and inlines instead of joining every row with a one-row table, or a
+    window total over the (small) grouped result.
     """
     return (grouped
             .withColumn(total_name, total)

@@ -10,7 +10,7 @@ result in plain SQL over a view named ``user_log``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,7 +89,7 @@ def buyer_share_by_resolved_gender(spark: SparkSession, data_dir: str) -> DataFr
 
     One scan: rows are counted per (user, gender) together with a purchase
     flag, the gender is settled per user while the flag is carried along, and
-    only buyers are then counted per gender.  No join is needed.
+    only buyers are then counted per gender.  No join and no second scan.
     """
     log = _log(spark, data_dir)
     counted = log.groupBy("user_id", "gender").agg(
@@ -100,7 +100,9 @@ def buyer_share_by_resolved_gender(spark: SparkSession, data_dir: str) -> DataFr
     users = counted.groupBy("user_id").agg(best.alias("_best"), F.max("_buys").alias("_buys"))
     buyers = users.where(F.col("_buys") == 1).select(F.col("_best._v").alias("gender"))
     by_gender = buyers.groupBy("gender").agg(F.count(F.lit(1)).alias("buyers"))
-    total = agg.filter_action(log, PURCHASE).agg(F.count_distinct("user_id")).scalar()
+    # Every buyer has exactly one settled gender, so the total is the sum over
+    # the handful of gender groups; no second scan of the log is needed.
+    total = F.sum("buyers").over(Window.partitionBy())
     return agg.with_share_of_total(by_gender, total, "buyers", "total_buyers")
 
 
