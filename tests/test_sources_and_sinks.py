@@ -75,3 +75,15 @@ def test_declared_table_dynamic_overwrite_replaces_dates(spark, tmp_path):
     assert got == [(2, "b"), (3, "a")]
     sinks.load_table(spark.createDataFrame([(4, "b")], schema), name)
     assert spark.table(name).count() == 3
+
+
+def test_delimited_rows_fail_fast_on_a_bad_number(spark, tmp_path):
+    import pytest
+    d = str(tmp_path)
+    write(os.path.join(d, "Rb.txt"), "1,1,178\n2,x,160\n")
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("gender", T.IntegerType()),
+                           T.StructField("height", T.DoubleType())])
+    with pytest.raises(Exception):
+        files.scan_delimited(spark, d, schema).collect()
+    lenient = files.scan_delimited(spark, d, schema, mode="PERMISSIVE").collect()
+    assert sorted((r.id, r.gender) for r in lenient) == [(1, 1), (2, None)]
