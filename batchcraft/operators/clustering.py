@@ -1,9 +1,9 @@
 """K-Means (Lloyd's algorithm) with given starting centres and a kept history.
 
 Points stay distributed; only centres travel.  Each step assigns every point
-to its nearest centre inside one projection (the centres are a literal array
-of k structs, and ``array_min`` over ``(squared distance, cluster_id)``
-picks the nearest, ties to the lowest id), then a partial-then-final
+to its nearest centre inside one projection (the centres are k literal
+structs, and ``least`` over ``(squared distance, cluster_id)`` picks the
+nearest, ties to the lowest id), then a partial-then-final
 aggregation reduces the points to k rows of (count, coordinate sums, squared
 error).  Only those k rows reach the driver, so a step costs one scan of the
 points whatever their number.  Several runs (different k, or different
@@ -38,22 +38,22 @@ def centres_from_rows(df: DataFrame, coords: Sequence[str] = ("x", "y")) -> list
     return [Centre(int(r["cluster_id"]), tuple(float(r[c]) for c in coords)) for r in rows]
 
 
-def _centre_literal(centres: Sequence[Centre]) -> Column:
-    return F.array(*[
-        F.struct(F.lit(c.cluster_id).alias("cluster_id"),
-                 *[F.lit(float(v)).cast("double").alias(f"c{i}") for i, v in enumerate(c.coords)])
-        for c in centres])
-
-
 def nearest(centres: Sequence[Centre], coords: Sequence[str] = ("x", "y")) -> Column:
-    """Struct ``(d2, cluster_id)`` of the nearest centre to the row's point."""
-    def dist(c):
-        terms = [(F.col(p) - c[f"c{i}"]) * (F.col(p) - c[f"c{i}"]) for i, p in enumerate(coords)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        return F.struct(total.alias("d2"), c["cluster_id"].alias("cluster_id"))
-    return F.array_min(F.transform(_centre_literal(centres), dist))
+    """Struct ``(d2, cluster_id)`` of the nearest centre to the row's point.
+
+    One ``(squared distance, id)`` struct per centre, and ``least`` of them:
+    the smallest distance wins and an exact tie goes to the lowest id.  The
+    expression stays inside whole-stage code generation (a higher-order
+    ``transform`` over an array of centres would be evaluated row by row).
+    """
+    def dist(c: Centre) -> Column:
+        total = None
+        for p, v in zip(coords, c.coords):
+            diff = F.col(p) - F.lit(float(v))
+            total = diff * diff if total is None else total + diff * diff
+        return F.struct(total.alias("d2"), F.lit(c.cluster_id).alias("cluster_id"))
+    structs = [dist(c) for c in centres]
+    return structs[0] if len(structs) == 1 else F.least(*structs)
 
 
 def assign(points: DataFrame, centres: Sequence[Centre], coords: Sequence[str] = ("x", "y"),
