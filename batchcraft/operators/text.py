@@ -31,6 +31,6 @@ def file_contents(lines: DataFrame, file: str = "file", line_no: str = "line_no"
     grouped = lines.groupBy(file).agg(
         F.sort_array(F.collect_list(F.struct(F.col(line_no), F.col(value)))).alias("_lines"),
         F.count(F.lit(1)).alias("n_lines"))
-    content = F.array_join(F.transform("_lines", lambda x: x[value]), "\n")
+    content = F.array_join(F.col("_lines").getField(value), "\n")
     return grouped.select(file, content.alias("content"), "n_lines").select(
         file, "content", "n_lines", F.char_length("content").cast("long").alias("n_chars"))
