@@ -192,7 +192,7 @@ FROM o, tot
 
 # ---------------------------------------------------------------- training
 
-def split_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _split_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(balanced training half, test half) of the clean set, persisted."""
     parts = sampling.train_test_split(_clean(spark, data_dir), KEY, SPLIT_FRACTION, SPLIT_SEED)
     parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
@@ -208,7 +208,7 @@ def _save(spark: SparkSession, model, job: str) -> str:
 
 def _train_and_predict(spark: SparkSession, data_dir: str, trainer, features: str, job: str,
                        score_name: str) -> DataFrame:
-    train, test = split_halves(spark, data_dir)
+    train, test = _split_halves(spark, data_dir)
     cols = classify.FEATURE_SETS[features]
     model = trainer(train, cols)
     _save(spark, model, job)

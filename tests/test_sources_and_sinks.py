@@ -87,3 +87,21 @@ def test_delimited_rows_fail_fast_on_a_bad_number(spark, tmp_path):
         files.scan_delimited(spark, d, schema).collect()
     lenient = files.scan_delimited(spark, d, schema, mode="PERMISSIVE").collect()
     assert sorted((r.id, r.gender) for r in lenient) == [(1, 1), (2, None)]
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from batchcraft.__main__ import jobs, main
+    assert "top_items_by_sales" in jobs() and "_split_halves" not in jobs()
+    main(["run", "distinct_buyers", sf0001, "--show", "1"])
+    assert "buyers" in capsys.readouterr().out
+
+
+def test_tab_separated_table_declared_and_loaded(spark, tmp_path):
+    schema = T.StructType([T.StructField("freq", T.IntegerType()), T.StructField("word", T.StringType())])
+    name = sinks.create_table(spark, "t_tab_words", schema, os.path.join(str(tmp_path), "w"), fmt="csv",
+                              options={"sep": "\t"})
+    sinks.load_table(spark.createDataFrame([(3, "a b"), (1, "c")], schema), name)
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [(1, "c"), (3, "a b")]
+    lines = [ln for f in os.listdir(os.path.join(str(tmp_path), "w")) if f.endswith(".csv")
+             for ln in open(os.path.join(str(tmp_path), "w", f))]
+    assert sorted(lines) == ["1\tc\n", "3\ta b\n"]
