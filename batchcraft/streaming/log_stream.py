@@ -30,8 +30,12 @@ from batchcraft.session import new_work_path
 from batchcraft.sources.tables import USER_LOG, table_path
 from batchcraft.sources.upsert import upsert, write_partitions
 
-# Hash buckets of the per-(province, item) count table: the unit an upsert rewrites.
+# Hash buckets of the per-(province, item) count table, and of users within
+# each date of the per-day pairs table: the units an upsert rewrites.  More
+# buckets mean smaller rewrites per batch but more folders; one bucket per
+# date suits logs of a few million rows, large logs want tens.
 SALES_BUCKETS = 16
+DAY_USER_BUCKETS = 1
 
 
 def stream_source(path: str) -> str:
@@ -67,27 +71,35 @@ def ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
 
 
 def purchases_by_day(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None, once: bool = True,
+                     user_buckets: int = DAY_USER_BUCKETS) -> StreamingQuery:
     """Keep, per event date, the purchase rows and distinct buyers.
 
-    The stream counts purchase rows per (month, day, user_id); each batch's
-    changed totals are upserted into ``table/pairs`` (partitioned by date),
-    and the per-day results of the touched dates are recomputed from those
-    pairs into ``table/days``.
+    The stream counts purchase rows per (month, day, user_id).  Each batch's
+    changed totals are upserted into ``table/pairs``, partitioned by slot
+    (the date plus a hash bucket of the user), so a batch rewrites only the
+    slots it touches.  The touched slots' totals (rows, users) are then
+    recomputed into ``table/slots``, and ``table/days`` is rebuilt from that
+    small table (dates x buckets rows).
     """
     rows = read_log_stream(spark, source, max_files_per_trigger).where(
         (F.col("action") == PURCHASE) & F.col("month").isNotNull() & F.col("day").isNotNull())
-    pairs_path, days_path = os.path.join(table, "pairs"), os.path.join(table, "days")
+    pairs_path, slots_path, days_path = (os.path.join(table, p) for p in ("pairs", "slots", "days"))
     counts = rows.groupBy("month", "day", "user_id").agg(F.count(F.lit(1)).alias("n"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("ds", event_date())
-        touched = upsert(spark, updates, pairs_path, ["month", "day", "user_id"], "ds")
-        if touched:
-            pairs = spark.read.parquet(pairs_path).where(F.col("ds").isin(touched))
-            days = pairs.groupBy("ds", "month", "day").agg(
-                F.sum("n").alias("purchases"), F.count(F.lit(1)).alias("buyers"))
-            write_partitions(days, days_path, "ds")
+        bucket = F.lpad(F.pmod(F.xxhash64("user_id"), F.lit(user_buckets)).cast("string"), 4, "0")
+        updates = batch.withColumn("slot", F.concat_ws("_", event_date(), bucket))
+        touched = upsert(spark, updates, pairs_path, ["month", "day", "user_id"], "slot")
+        if not touched:
+            return
+        pairs = spark.read.parquet(pairs_path).where(F.col("slot").isin(touched))
+        slots = pairs.groupBy("slot", "month", "day").agg(
+            F.sum("n").alias("purchases"), F.count(F.lit(1)).alias("buyers"))
+        write_partitions(slots, slots_path, "slot")
+        days = spark.read.parquet(slots_path).groupBy("month", "day").agg(
+            F.sum("purchases").alias("purchases"), F.sum("buyers").alias("buyers"))
+        days.coalesce(1).write.mode("overwrite").parquet(days_path)
 
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(apply))
@@ -96,7 +108,8 @@ def purchases_by_day(spark: SparkSession, source: str, table: str, checkpoint: s
 
 def read_purchases_by_day(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(table, "days")).select(
-        F.col("month").cast("int"), F.col("day").cast("int"), "purchases", "buyers")
+        F.col("month").cast("int"), F.col("day").cast("int"), F.col("purchases").cast("long"),
+        F.col("buyers").cast("long"))
 
 
 def sales_by_province_item(spark: SparkSession, source: str, table: str, checkpoint: str,
