@@ -4,6 +4,8 @@ counted twice, late rows included."""
 import datetime
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from batchcraft.sources.tables import USER_LOG
@@ -25,7 +27,8 @@ def drop_files(spark, folder, df, parts):
     df.repartition(parts).write.mode("append").parquet(folder)
 
 
-def test_ingest_and_counts_survive_restarts(spark, tmp_path):
+@pytest.mark.parametrize("user_buckets", [1, 4])
+def test_ingest_and_counts_survive_restarts(spark, tmp_path, user_buckets):
     root = str(tmp_path)
     src = os.path.join(root, "landing")
     first, second = log_rows(spark, 60), log_rows(spark, 40, offset=60)
@@ -35,11 +38,13 @@ def test_ingest_and_counts_survive_restarts(spark, tmp_path):
     sales, ck3 = os.path.join(root, "sales"), os.path.join(root, "ck3")
     for _ in range(2):                       # second run finds nothing new
         log_stream.ingest(spark, src, sink, ck, max_files_per_trigger=1)
-        log_stream.purchases_by_day(spark, src, days, ck2, max_files_per_trigger=1)
+        log_stream.purchases_by_day(spark, src, days, ck2, max_files_per_trigger=1,
+                                    user_buckets=user_buckets)
         log_stream.sales_by_province_item(spark, src, sales, ck3, max_files_per_trigger=1)
     drop_files(spark, src, second, 2)
     log_stream.ingest(spark, src, sink, ck, max_files_per_trigger=1)
-    log_stream.purchases_by_day(spark, src, days, ck2, max_files_per_trigger=1)
+    log_stream.purchases_by_day(spark, src, days, ck2, max_files_per_trigger=1,
+                                user_buckets=user_buckets)
     log_stream.sales_by_province_item(spark, src, sales, ck3, max_files_per_trigger=1)
 
     everything = first.unionByName(second)
