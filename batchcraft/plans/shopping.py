@@ -360,3 +360,36 @@ WITH c AS (SELECT province, cat_id, count(*) AS n FROM user_log GROUP BY provinc
                   cat_id, n FROM c)
 SELECT * FROM r WHERE rank <= 10
 """
+
+
+def buyer_share_by_province_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province (as stored, NULL its own group), the share of its buyers
+    under each settled gender (most frequent over all the user's rows, ties
+    to the lowest, NULL if none).  A user buying in two provinces counts in
+    both; within a province the shares sum to one.
+
+    The settled genders (one row per user) join the distinct (province,
+    user) purchase pairs on user_id; the province total is a window sum over
+    the few gender rows of each province.
+    """
+    log = _log(spark, data_dir)
+    genders = agg.resolve_attribute(log, "user_id", "gender")
+    pairs = agg.filter_action(log, PURCHASE).select("province", "user_id").distinct()
+    counted = pairs.join(genders, "user_id").groupBy("province", "gender").agg(
+        F.count(F.lit(1)).alias("buyers"))
+    total = F.sum("buyers").over(Window.partitionBy("province"))
+    return agg.with_share_of_total(counted, total, "buyers", "province_buyers")
+
+
+BUYER_SHARE_BY_PROVINCE_AND_GENDER_SQL = """
+WITH c AS (SELECT user_id, gender, count(*) AS n FROM user_log GROUP BY user_id, gender),
+     r AS (SELECT user_id, gender,
+                  row_number() OVER (PARTITION BY user_id
+                                     ORDER BY (gender IS NULL), n DESC, gender) AS rk FROM c),
+     p AS (SELECT DISTINCT province, user_id FROM user_log WHERE action = 2),
+     g AS (SELECT p.province, r.gender, count(*) AS buyers FROM p JOIN r USING (user_id)
+           WHERE rk = 1 GROUP BY p.province, r.gender)
+SELECT province, gender, buyers, sum(buyers) OVER (PARTITION BY province) AS province_buyers,
+       buyers::DOUBLE / sum(buyers) OVER (PARTITION BY province) AS share
+FROM g
+"""
