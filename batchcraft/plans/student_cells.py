@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from batchcraft.operators import cells
 from batchcraft.session import new_work_path
 from batchcraft.sources.tables import read_table
+from batchcraft.sources.upsert import remove_own_folder
 
 # 1 July 2026 00:00 UTC in epoch milliseconds: the boundary between the stored
 # snapshot and the batch merged into it.
@@ -92,6 +93,7 @@ class SnapshotStore:
         staging = self.path.rstrip("/") + "-staging-" + os.urandom(6).hex()
         self._write(merged, staging, dynamic=False)
         self._write(self.spark.read.parquet(staging).drop("bucket"), self.path, dynamic=True)
+        remove_own_folder(self.spark, staging)
 
     def snapshot(self) -> DataFrame:
         return cells.live_cells(self.state())

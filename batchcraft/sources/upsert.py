@@ -26,6 +26,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the caller created in this same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the partitions of ``df`` in the table at ``path``."""
     (df.repartition(partition_col).write.mode("overwrite")
@@ -42,7 +49,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
         touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
         if not touched:
             return []
-        merged = updates
+        merged, staging = updates, None
         if path_exists(spark, path):
             current = spark.read.schema(updates.schema).parquet(path).where(
                 F.col(partition_col).isin(touched))
@@ -55,6 +62,8 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
             merged.write.parquet(staging)
             merged = spark.read.schema(updates.schema).parquet(staging)
         write_partitions(merged, path, partition_col)
+        if staging:
+            remove_own_folder(spark, staging)
         return touched
     finally:
         updates.unpersist()

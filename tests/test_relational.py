@@ -2,6 +2,7 @@ from pyspark.sql import Row
 
 from batchcraft.operators import relational as rel
 
+# Person rows in these tests are made up.
 A = "id long, name string, age int, weight double"
 
 

@@ -12,6 +12,7 @@ def write(path, text):
 
 
 def test_delimited_with_source_and_both_line_endings(spark, tmp_path):
+    # Made-up person rows for the test.
     d = str(tmp_path)
     write(os.path.join(d, "Ra1.txt"), "1,tom,18,60\n2,ann,17,50")
     write(os.path.join(d, "Ra2.txt"), "3,bo,19,70\r\n")
