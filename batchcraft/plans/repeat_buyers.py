@@ -272,9 +272,11 @@ def evaluate_logistic_predictions(spark: SparkSession, data_dir: str) -> DataFra
     of the logistic model on the test half."""
     scored = train_logistic_repeat_buyer(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     conf = metrics.confusion_metrics(scored)
-    areas = metrics.area_under_curves(scored, score="probability")
-    return conf.crossJoin(areas).select(
-        "rows", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", "auc_roc", "auc_pr")
+    areas = metrics.area_under_curves(scored, score="probability").first()
+    return conf.select(
+        "rows", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1",
+        F.lit(areas["auc_roc"]).cast("double").alias("auc_roc"),
+        F.lit(areas["auc_pr"]).cast("double").alias("auc_pr"))
 
 
 def score_unlabelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
