@@ -20,17 +20,31 @@ def word_count(df: DataFrame, col: str = "value", word: str = "word", n: str = "
     return words.groupBy(word).agg(F.count(F.lit(1)).alias(n))
 
 
+# Consecutive lines joined together in the first, parallel stage of
+# file_contents; a file of n lines leaves n / LINES_PER_CHUNK pieces.
+LINES_PER_CHUNK = 4096
+
+
 def file_contents(lines: DataFrame, file: str = "file", line_no: str = "line_no",
-                  value: str = "value") -> DataFrame:
+                  value: str = "value", lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """One row per file: its lines in ``line_no`` order joined by line feeds,
     the line count and the content length in code points.
 
-    The output row holds the whole file, so a file's lines meet in one task
-    by necessity; every file is still reassembled in parallel with the others.
+    The output row holds the whole file, so its text must meet in one task.
+    The work before that is spread: runs of ``lines_per_chunk`` consecutive
+    line numbers are joined in parallel first, so a file holding a third of
+    all lines reaches its final task as a few large pieces, not millions of
+    small rows to sort.
     """
-    grouped = lines.groupBy(file).agg(
+    chunk = F.floor((F.col(line_no) - 1) / lines_per_chunk)
+    pieces = lines.groupBy(file, chunk.alias("_chunk")).agg(
         F.sort_array(F.collect_list(F.struct(F.col(line_no), F.col(value)))).alias("_lines"),
-        F.count(F.lit(1)).alias("n_lines"))
-    content = F.array_join(F.col("_lines").getField(value), "\n")
+        F.count(F.lit(1)).alias("_n"))
+    pieces = pieces.select(file, "_chunk", "_n",
+                           F.array_join(F.col("_lines").getField(value), "\n").alias("_text"))
+    grouped = pieces.groupBy(file).agg(
+        F.sort_array(F.collect_list(F.struct("_chunk", "_text"))).alias("_pieces"),
+        F.sum("_n").alias("n_lines"))
+    content = F.array_join(F.col("_pieces").getField("_text"), "\n")
     return grouped.select(file, content.alias("content"), "n_lines").select(
         file, "content", "n_lines", F.char_length("content").cast("long").alias("n_chars"))

@@ -16,3 +16,11 @@ def test_file_contents_orders_lines_and_counts_code_points(spark):
     got = {r.file: r for r in text.file_contents(lines).collect()}
     assert got["f"].content == "é😀\nb\r" and got["f"].n_lines == 2 and got["f"].n_chars == 5
     assert got["g"].content == "" and got["g"].n_chars == 0
+
+
+def test_file_contents_joins_chunks_in_line_order(spark):
+    rows = [("f", n, f"l{n}") for n in range(1, 30)] + [("g", 7, "only")]
+    lines = spark.createDataFrame(rows, "file string, line_no long, value string").repartition(4)
+    got = {r.file: r for r in text.file_contents(lines, lines_per_chunk=4).collect()}
+    assert got["f"].content == "\n".join(f"l{n}" for n in range(1, 30)) and got["f"].n_lines == 29
+    assert got["g"].content == "only" and got["g"].n_lines == 1
