@@ -30,6 +30,10 @@ from batchcraft.session import new_work_path
 from batchcraft.sources.tables import USER_LOG, table_path
 from batchcraft.sources.upsert import upsert, write_partitions
 
+# New files taken per micro-batch, so a large backlog is drained in bounded
+# batches rather than one.
+MAX_FILES_PER_TRIGGER = 1000
+
 # Hash buckets of the per-(province, item) count table, and of users within
 # each date of the per-day pairs table: the units an upsert rewrites.  More
 # buckets mean smaller rewrites per batch but more folders; one bucket per
@@ -47,7 +51,8 @@ def stream_source(path: str) -> str:
     return path
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str,
+                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     reader = spark.readStream.schema(USER_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -62,7 +67,7 @@ def _run(writer, once: bool) -> StreamingQuery:
 
 
 def ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
-           max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
+           max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, once: bool = True) -> StreamingQuery:
     """Append every source row, unchanged, to the Parquet sink at ``sink``."""
     rows = read_log_stream(spark, source, max_files_per_trigger)
     writer = (rows.writeStream.format("parquet").outputMode("append")
@@ -71,7 +76,7 @@ def ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
 
 
 def purchases_by_day(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None, once: bool = True,
+                     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, once: bool = True,
                      user_buckets: int = DAY_USER_BUCKETS) -> StreamingQuery:
     """Keep, per event date, the purchase rows and distinct buyers.
 
@@ -113,7 +118,7 @@ def read_purchases_by_day(spark: SparkSession, table: str) -> DataFrame:
 
 
 def sales_by_province_item(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None,
+                           max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
                            once: bool = True) -> StreamingQuery:
     """Keep purchase counts per (province, item_id), upserted by key into a
     table bucketed by a hash of the key."""
