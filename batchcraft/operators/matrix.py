@@ -77,11 +77,12 @@ def multiply_dense(entries: DataFrame, shapes: DataFrame) -> DataFrame:
     The grid is generated row by row and spread over tasks before the columns
     are expanded, then left-joined to the sparse product.
     """
-    rows = shapes.select("pair_id", "n_cols",
-                         F.explode(F.sequence(F.lit(1).cast("long"), F.col("m_rows").cast("long"))).alias("i"))
+    def one_to(col: str):
+        return F.explode(F.sequence(F.lit(1).cast("long"), F.col(col).cast("long")))
+
+    rows = shapes.select("pair_id", "n_cols", one_to("m_rows").alias("i"))
     rows = rows.repartition("pair_id", "i")
-    grid = rows.select("pair_id", "i",
-                       F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_cols").cast("long"))).alias("j"))
+    grid = rows.select("pair_id", "i", one_to("n_cols").alias("j"))
     sparse = multiply(entries)
     return grid.join(sparse, ["pair_id", "i", "j"], "left").select(
         "pair_id", "i", "j", F.coalesce(F.col("v"), F.lit(0).cast("long")).alias("v"))
