@@ -83,3 +83,9 @@ def test_word_counts_do_not_depend_on_partitioning(spark, sf0001):
     one = Counter({r.word: r.n for r in text.word_count(lines.coalesce(1)).collect()})
     many = Counter({r.word: r.n for r in text.word_count(lines.repartition(7)).collect()})
     assert one == many and sum(one.values()) > 0
+
+
+def test_cell_reads_push_the_row_keys_into_the_scan(spark, sf0001):
+    from batchcraft.plans import student_cells
+    plan = plan_of(student_cells.cells_get_rows(spark, sf0001))
+    assert "PushedFilters: [In(row_key, [0000000000,000000017])]" in plan
