@@ -193,9 +193,9 @@ FROM o, tot
 # ---------------------------------------------------------------- training
 
 def _split_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(balanced training half, test half) of the clean set, persisted."""
+    """(balanced training half, test half) of the clean set.  The split is a
+    seeded hash of each pair, so either half can be recomputed exactly."""
     parts = sampling.train_test_split(_clean(spark, data_dir), KEY, SPLIT_FRACTION, SPLIT_SEED)
-    parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
     train = sampling.oversample(parts.where(F.col("part") == "train"), copies=POSITIVE_COPIES)
     return train, parts.where(F.col("part") == "test")
 
@@ -270,7 +270,7 @@ FROM s
 def evaluate_logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy, precision, recall, F1 and both curve areas
     of the logistic model on the test half."""
-    scored = train_logistic_repeat_buyer(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = train_logistic_repeat_buyer(spark, data_dir)
     conf = metrics.confusion_metrics(scored)
     areas = metrics.area_under_curves(scored, score="probability").first()
     return conf.select(
@@ -340,6 +340,8 @@ def compare_repeat_buyer_models(spark: SparkSession, data_dir: str) -> DataFrame
         everything = everything.unionByName(s)
     path = new_work_path(spark, "model_comparison_scores")
     everything.write.parquet(path)
+    for cached in [parts, *data.values()]:
+        cached.unpersist()
     all_scores = spark.read.parquet(path)
     by = ["model", "features", "sampler"]
     conf = metrics.confusion_metrics(all_scores, by=by)
