@@ -309,8 +309,9 @@ FIT_PARALLELISM = 8
 
 def compare_repeat_buyer_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model family, feature set and balancing method trained on one
-    split and scored on its test half; all predictions are scored together in
-    one metrics pass, one row per combination."""
+    split and scored on its test half, next to the majority-class yardstick;
+    all predictions are scored together in one metrics pass, one row per
+    combination."""
     parts = sampling.train_test_split(_clean(spark, data_dir), KEY, SPLIT_FRACTION, SPLIT_SEED)
     parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = parts.where(F.col("part") == "train"), parts.where(F.col("part") == "test")
@@ -335,6 +336,14 @@ def compare_repeat_buyer_models(spark: SparkSession, data_dir: str) -> DataFrame
     # as a parallel cross-validation would.
     with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
         scored = list(pool.map(run, combos))
+    # The yardstick: predict the training half's majority class for every pair.
+    counts = train.agg(F.count_if(F.col("label") == 1).alias("p"),
+                       F.count_if(F.col("label") == 0).alias("n")).first()
+    majority = 1 if counts["p"] > counts["n"] else 0
+    scored.append(test.select(F.lit("majority").alias("model"), F.lit("none").alias("features"),
+                              F.lit("none").alias("sampler"), "label",
+                              F.lit(float(majority)).alias("score"),
+                              F.lit(majority).alias("prediction")))
     everything = scored[0]
     for s in scored[1:]:
         everything = everything.unionByName(s)

@@ -170,3 +170,13 @@ def test_held_out_quality_of_linear_models(spark, d):
     assert ev.tp + ev.fp + ev.fn + ev.tn == ev.rows
     clean = repeat_buyers._clean(spark, d).count()
     assert abs(ev.rows / clean - 0.2) <= 0.02
+
+
+def test_model_comparison_covers_every_combination(spark, sf0001):
+    rows = repeat_buyers.compare_repeat_buyer_models(spark, sf0001).collect()
+    combos = {(r.model, r.features, r.sampler) for r in rows}
+    assert len(rows) == len(combos) == 4 * 3 * 3 + 1 and ("majority", "none", "none") in combos
+    for r in rows:
+        assert r.tp + r.fp + r.fn + r.tn == r.rows
+        assert 0.0 <= r.accuracy <= 1.0
+        assert r.auc_roc is None or 0.0 <= r.auc_roc <= 1.0
