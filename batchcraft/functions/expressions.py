@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from batchcraft.functions.codes import LOG_YEAR
+
 # Token separators of a whitespace tokenizer: space, tab, line feed, carriage
 # return and form feed.  Vertical tab and no-break space are token characters.
 TOKEN_SEPARATORS = " \t\n\r\f"
@@ -35,7 +37,8 @@ def seeded_unit(seed: int, *cols: Column | str) -> Column:
     return F.pmod(seeded_hash(seed, *cols), F.lit(1 << 30)).cast("double") / float(1 << 30)
 
 
-def event_date(month: Column | str = "month", day: Column | str = "day", year: int = 2026) -> Column:
+def event_date(month: Column | str = "month", day: Column | str = "day",
+               year: int = LOG_YEAR) -> Column:
     """The event date as ``yyyy-MM-dd`` text, NULL when month or day is NULL."""
     m = F.col(month) if isinstance(month, str) else month
     d = F.col(day) if isinstance(day, str) else day
