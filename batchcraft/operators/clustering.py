@@ -69,9 +69,13 @@ def _reduce_runs(points: DataFrame, runs: Mapping[object, Sequence[Centre]],
     with its member count, together with the squared error of the members
     against the old centre.  One scan for all runs."""
     keys = list(runs)
-    per_run = F.array(*[F.struct(F.lit(i).alias("run"), nearest(runs[k], coords).alias("best"))
-                        for i, k in enumerate(keys)])
-    exploded = points.select(*coords, F.explode(per_run).alias("_a"))
+    if len(keys) == 1:
+        single = F.struct(F.lit(0).alias("run"), nearest(runs[keys[0]], coords).alias("best"))
+        exploded = points.select(*coords, single.alias("_a"))
+    else:
+        per_run = F.array(*[F.struct(F.lit(i).alias("run"), nearest(runs[k], coords).alias("best"))
+                            for i, k in enumerate(keys)])
+        exploded = points.select(*coords, F.explode(per_run).alias("_a"))
     stats = exploded.groupBy(F.col("_a.run").alias("run"),
                              F.col("_a.best.cluster_id").alias("cluster_id")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("_a.best.d2").alias("sse"),
