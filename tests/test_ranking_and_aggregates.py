@@ -46,3 +46,25 @@ def test_sketched_distinct_counts_are_close(spark):
     exact = {r.g: r.c for r in df.groupBy("g").agg(F.count_distinct("u").alias("c")).collect()}
     for g, c in exact.items():
         assert abs(got[g] - c) <= 0.05 * c
+
+
+def test_sketched_top_items_hold_their_bounds_under_skew(spark):
+    from pyspark.sql import functions as F
+    # One province holds a third of all rows; item popularity falls off steeply.
+    n = 120000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("p"), (F.col("id") % 7).cast("string")))
+        .alias("province"),
+        (F.floor(F.pow(F.rand(5), 3) * 2000)).cast("long").alias("item_id"))
+    exact = {}
+    for r in df.groupBy("province", "item_id").count().collect():
+        exact.setdefault(r.province, {})[r.item_id] = r["count"]
+    approx = ranking.approx_top_k_per_group(df, "province", "item_id", k=10, max_tracked=1024).collect()
+    for p, items in exact.items():
+        total = sum(items.values())
+        listed = {r.item_id: r.n_est for r in approx if r.province == p}
+        assert 0 < len(listed) <= 10
+        for item, est in listed.items():
+            assert abs(est - items.get(item, 0)) <= 0.01 * total
+        tenth = sorted(items.values(), reverse=True)[9]
+        assert all(i in listed for i, c in items.items() if c > tenth + 0.02 * total)
