@@ -68,3 +68,10 @@ def test_sketched_top_items_hold_their_bounds_under_skew(spark):
             assert abs(est - items.get(item, 0)) <= 0.01 * total
         tenth = sorted(items.values(), reverse=True)[9]
         assert all(i in listed for i, c in items.items() if c > tenth + 0.02 * total)
+
+
+def test_sort_rows_and_composite_group_counts(spark):
+    df = spark.createDataFrame([(2, "b"), (1, "a"), (2, "a"), (1, "a")], "k int, v string")
+    assert [r.k for r in ranking.sort_rows(df, ["k"], descending=True).collect()] == [2, 2, 1, 1]
+    got = {(r.k, r.v): r.n for r in agg.group_count(df, ["k", "v"]).collect()}
+    assert got == {(1, "a"): 2, (2, "a"): 1, (2, "b"): 1}
