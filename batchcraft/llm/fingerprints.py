@@ -83,8 +83,10 @@ def _sketches(pairs: DataFrame, keys: list[str], attempt: int) -> DataFrame:
 
     ``pairs`` lies partitioned by ``keys``, so these groups need no shuffle.
     """
-    sided = F.concat(*(F.transform(side, lambda d, s=s: F.struct(F.lit(s).alias("side"), d.alias("digest")))
-                       for s, side in ((1, "before"), (2, "after"))))
+    def of_side(column: str, side: int) -> Column:
+        return F.transform(column, lambda d: F.struct(F.lit(side).alias("side"), d.alias("digest")))
+
+    sided = F.concat(of_side("before", 1), of_side("after", 2))
     blocks = F.lit(1) if attempt == 0 else F.ceil(
         (F.size("before") + F.size("after") + 1) * 2 ** (attempt - 1) / _BLOCK_DIGESTS)
     rows = (pairs.select(*keys, blocks.alias("blocks"), F.explode(sided).alias("d"))
