@@ -167,16 +167,17 @@ def repeated_spans(documents: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set("span").alias("spans")))
 
 
-def remove_repeats(documents: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
-    """``documents`` with ``kept`` (binary, the bytes that no repeat covers), ``n_removed`` and ``n_spans``.
+def remove_repeats(documents: DataFrame, size: int = WINDOW_BYTES, as_text: bool = False) -> DataFrame:
+    """``documents`` with ``kept`` (the bytes that no repeat covers), ``n_removed`` and ``n_spans``.
 
-    Every copy goes, the first one too.  NULL counts as empty and stays empty.
+    ``kept`` is binary, or with ``as_text`` a string without the letters that a
+    cut went through.  Every copy goes, the first one too.  NULL counts as empty and stays empty.
     Repeated rows of one id are documents with equal texts.  Older columns of
     these names are replaced.
     """
     old = documents.drop("kept", "n_removed", "n_spans", "spans")
     joined = old.join(repeated_spans(old, size), "doc_id", "left").select(*old.columns, "spans")
-    schema = old.withColumns({"kept": F.lit(b""), "n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long")}).schema
+    schema = old.withColumns({"kept": F.lit("" if as_text else b""), "n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long")}).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,11 +191,11 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
                         kept.append(data[end:span["start"]])
                     end = max(end, span["stop"])
                 kept = b"".join([*kept, data[end:]])
-                rows.append((kept, len(data) - len(kept), runs))
+                rows.append((kept.decode(errors="ignore") if as_text else kept, len(data) - len(kept), runs))
             if rows:
                 kept, removed, runs = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:-1], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+                    [*batch.columns[:-1], pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
                     names=[*batch.schema.names[:-1], "kept", "n_removed", "n_spans"])
 
     return joined.mapInArrow(cut, schema)

@@ -25,20 +25,20 @@ from pyspark.sql import functions as F
 
 from batchcraft.llm.components import saved
 
-ORDERS = (1, 2, 3, 5)
-TABLE_BITS = 20
+ORDERS = (2, 3, 4, 5)
+TABLE_BITS = 21
 FREQUENT_WORDS = 100_000
 _END = 255  # never part of UTF-8
 _PAD = 8
-_SEGMENT = 1 << 19
+_SEGMENT = 1 << 18
 _BLOCK_BITS = 512
 _RATE = 2.0
 # Starting weights of the predictors, shortest context first, by gate: how often
 # the two longest contexts were seen (never, rarely, often).
-_WEIGHTS = np.array([[w1, w2, w3, w5] for long in range(3) for (w1, w2, w3, w5) in (
-    [(0.3, 0.7, 0.0, 0.0), (0.1, 0.5, 0.5, 0.0), (0.0, 0.2, 0.9, 0.0)],
-    [(0.2, 0.5, 0.3, 0.3), (0.0, 0.3, 0.5, 0.3), (0.0, 0.1, 0.6, 0.4)],
-    [(0.0, 0.2, 0.2, 0.8), (0.0, 0.1, 0.2, 0.8), (0.0, 0.0, 0.3, 0.8)])[long]], np.float32)
+_WEIGHTS = np.array([
+    [0.7, 0.4, 0.0, 0.0], [0.5, 0.3, 0.05, 0.0], [0.27, 0.3, 0.35, 0.0],
+    [0.5, 0.2, 0.3, 0.0], [0.3, 0.25, 0.3, 0.05], [0.1, 0.37, 0.33, 0.2],
+    [0.4, 0.4, 0.3, 0.0], [0.35, 0.3, 0.25, 0.0], [0.06, 0.22, 0.47, 0.35]], np.float32)
 
 
 def _byte_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,7 +136,7 @@ def count_corpus(documents: DataFrame) -> DataFrame:
     Each task adds up its own counts first.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.int64)
+        tables = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.uint32)
         words: Counter = Counter()
         for batch in batches:
             texts = [(t.as_py() or "").encode() for t in batch.column("text")]
@@ -149,7 +149,7 @@ def count_corpus(documents: DataFrame) -> DataFrame:
                 bits, slots, n = _decisions(history)
                 real = np.repeat(counts, n)
                 for table, slot in zip(tables, slots, strict=True):
-                    table += np.bincount((2 * slot + bits)[real], minlength=2 << TABLE_BITS)
+                    table += np.bincount((2 * slot + bits)[real], minlength=2 << TABLE_BITS).astype(np.uint32)
         yield _counts("word", [_word_hash(w) for w in words], list(words.values()), [0] * len(words))
         pairs = tables.reshape(-1, 2)
         seen = np.flatnonzero(pairs.any(1))
@@ -164,13 +164,13 @@ def _counts(kind: str, key, n, ones) -> pa.RecordBatch:
                                       names=["kind", "key", "n", "ones"])
 
 
-def _odds_table(bits: pa.Table) -> np.ndarray:
+def _odds_table(bits: DataFrame) -> np.ndarray:
     """Per slot, log odds of a 1 in steps of 1/256, times 4, plus how often it was seen (0 never to 2 often)."""
+    odds = F.round(F.log((F.col("ones") + 0.05) / (F.col("n") - F.col("ones") + 0.05)) * 256)
+    rows = bits.select(F.col("key").cast("int"), (F.greatest(F.least(odds, F.lit(8190)), F.lit(-8190)) * 4
+                                                  + F.when(F.col("n") < 8, 1).otherwise(2)).cast("short").alias("value")).toArrow()
     table = np.zeros(len(ORDERS) << TABLE_BITS, np.int16)
-    n, ones = bits.column("n").to_numpy(), bits.column("ones").to_numpy()
-    odds = np.clip(np.log((ones + 0.02) / (n - ones + 0.02)) * 256, -2040 * 4, 2040 * 4).astype(np.int64)
-    odds = np.clip(np.where(n < 4, odds * 0.6, odds), -2040 * 4, 2040 * 4).astype(np.int64)
-    table[bits.column("key").to_numpy()] = np.clip(odds, -8190, 8190) * 4 + np.where(n < 8, 1, 2)
+    table[rows.column("key").to_numpy()] = rows.column("value").to_numpy()
     return table
 
 
@@ -225,7 +225,7 @@ def score_texts(documents: DataFrame, counts: DataFrame, frequent_words: int = F
     common = words.orderBy(F.desc("n"), "key").limit(frequent_words).toArrow()
     known = dict(zip(common.column("key").to_pylist(), (np.log10(common.column("n").to_numpy() + 0.1) - below).tolist(), strict=True))
     # One small number per slot, whatever the size of the corpus.
-    table = _odds_table(counts.where("kind = 'bit'").select("key", "n", "ones").toArrow())
+    table = _odds_table(counts.where("kind = 'bit'"))
     shipped = spark.sparkContext.broadcast((known, table))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
