@@ -129,7 +129,9 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
     are those of the full payload; their ``payload`` is empty.
     """
     stretch = F.floor(F.col("offset") / (4 * _READ_BYTES))
-    placed = (index.select("path", "offset", "length").repartition("path", stretch)
+    # Index rows are small, so the number of tasks follows the bytes they point to.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // (2 * _READ_BYTES) + 1
+    placed = (index.select("path", "offset", "length").repartition(tasks, "path", stretch)
               .sortWithinPartitions("path", "offset"))
     schema = RECORD_SCHEMA + ", payload binary" * with_payload
     names = [c.split()[0] for c in schema.split(", ")]
