@@ -23,8 +23,8 @@ from batchcraft.llm.components import saved
 PIECE_CHARS = 200
 _ROW = 16
 _CELLS = 3 * _ROW
-_PASSES = 6
-_BLOCK_DIGESTS = 12
+_PASSES = 5
+_BLOCK_DIGESTS = 18
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -58,9 +58,11 @@ def _cell(place: Column, k: int) -> Column:
 
 def _peel(cells: Column, attempt: int) -> Column:
     """Digests recovered from subtracted cells (n, x): their number, or NULL if cells remain."""
+    def single(cell: Column) -> Column:
+        return (F.abs(cell["n"]) == 1) & (_checksum(cell["x"]) == cell["x"].bitwiseAND(F.lit(0xFFFF)))
+
     def visit(state: Column, step: Column) -> Column:
         cell = state["cells"][step % _CELLS]
-        single = (F.abs(cell["n"]) == 1) & (_checksum(cell["x"]) == cell["x"].bitwiseAND(F.lit(0xFFFF)))
 
         def taken(one: Column) -> Column:
             return F.struct(F.transform(state["cells"], lambda c, i: F.when(
@@ -69,12 +71,14 @@ def _peel(cells: Column, attempt: int) -> Column:
             ).alias("cells"), (state["found"] + 1).alias("found"))
 
         place = _place(cell["x"], attempt)
-        return F.when(single, _let(F.struct(
+        return F.when(single(cell), _let(F.struct(
             cell["n"].alias("n"), cell["x"].alias("x"), _cell(place, 0).alias("a"), _cell(place, 1).alias("b"),
             _cell(place, 2).alias("c")), taken)).otherwise(state)
 
+    # Where no cell holds a single digest, there is nothing to begin with.
+    steps = F.when(F.exists(cells, single), F.sequence(F.lit(0), F.lit(_PASSES * _CELLS - 1))).otherwise(F.array(F.lit(0)))
     return F.aggregate(
-        F.sequence(F.lit(0), F.lit(_PASSES * _CELLS - 1)), F.struct(cells.alias("cells"), F.lit(0).alias("found")), visit,
+        steps, F.struct(cells.alias("cells"), F.lit(0).alias("found")), visit,
         lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["x"] != 0)), s["found"]))
 
 
@@ -101,7 +105,7 @@ def _sketches(pairs: DataFrame, keys: list[str], attempt: int) -> DataFrame:
 
 
 def _all_cells(filled: Column, cell: Callable[[Column], Column]) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(_CELLS - 1)), lambda i: cell(filled[i]))
+    return F.transform(F.sequence(F.lit(0), F.lit(_CELLS - 1)), lambda i: _let(filled[i], cell))
 
 
 def _difference(filled: Column) -> Column:
@@ -131,7 +135,7 @@ def compare_versions(pairs: DataFrame, keys: list[str]) -> DataFrame:
     waiting, solved, attempt, prints = pairs, [], 0, None
     while True:
         sketches = _sketches(waiting.repartition(*keys), keys, attempt)
-        peeled = _peel(_difference(F.col("filled")), attempt).alias("found")
+        peeled = _let(_difference(F.col("filled")), lambda cells: _peel(cells, attempt)).alias("found")
         if attempt == 0:
             prints = saved(sketches.select(*keys, _written(F.col("filled"), 1).alias("fingerprint_before"),
                                            _written(F.col("filled"), 2).alias("fingerprint_after"), peeled), "sketches")
