@@ -139,21 +139,9 @@ def init_centres(points: DataFrame, k: int, seed: int, coords: Sequence[str] = (
 
     Points are ranked by a seeded hash of their key, which does not depend on
     partitioning; the first ``k`` distinct coordinates in that order win.
-    Only a short candidate list reaches the driver: it starts at ``4k`` rows
-    and doubles until it holds ``k`` distinct coordinates (or all points).
+    Each coordinate pair stands with its first point, and only ``k`` of these
+    reach the driver.
     """
-    ranked = points.select(key, *coords, seeded_hash(seed, key).alias("_h"))
-    limit = max(4 * k, 16)
-    while True:
-        rows = ranked.orderBy("_h", key).limit(limit).collect()
-        chosen, seen = [], set()
-        for r in rows:
-            xy = tuple(float(r[c]) for c in coords)
-            if xy not in seen:
-                seen.add(xy)
-                chosen.append((int(r[key]), Centre(len(chosen) + 1, xy)))
-                if len(chosen) == k:
-                    return chosen
-        if len(rows) < limit:
-            return chosen
-        limit *= 2
+    first = (points.select(key, *coords, seeded_hash(seed, key).alias("_h"))
+             .groupBy(*coords).agg(F.min(F.struct("_h", key)).alias("_first")).orderBy("_first").limit(k).collect())
+    return [(int(r["_first"][key]), Centre(n, tuple(float(r[c]) for c in coords))) for n, r in enumerate(first, 1)]

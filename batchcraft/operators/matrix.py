@@ -45,13 +45,19 @@ def validate_pairs(entries: DataFrame) -> DataFrame:
     return out.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
-def check_pairs(entries: DataFrame) -> DataFrame:
+def check_pairs(entries: DataFrame, empty_side: bool = False) -> DataFrame:
     """The validation table, after failing if any pair cannot be multiplied.
 
+    With ``empty_side``, a pair may have entries on one side only: the other is
+    all zeros.
+
     Only a handful of failing pair ids reach the driver, for the message.
     """
     checked = validate_pairs(entries)
-    bad = checked.where(~F.col("valid")).select("pair_id").limit(5).collect()
+    wrong = ~F.col("valid")
+    if empty_side:
+        wrong &= (F.col("out_of_range") > 0) | ((F.col("entries_m") > 0) & (F.col("entries_n") > 0))
+    bad = checked.where(wrong).select("pair_id").limit(5).collect()
     if bad:
         raise ValueError("matrix pairs with mismatched shapes or entries outside their shape: "
                          + ", ".join(str(r.pair_id) for r in bad))

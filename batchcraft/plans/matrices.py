@@ -45,7 +45,7 @@ def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse M x N per pair after the shape check; written as ``i,j<TAB>v``
     lines in one folder per pair and read back from them."""
     entries = _entries(spark, data_dir)
-    matrix.check_pairs(entries)
+    matrix.check_pairs(entries, empty_side=True)
     product = matrix.multiply(entries)
     path = new_work_path(spark, "matrix_multiply")
     sinks.sink_delimited(product, path, ["i", "j"], ["v"], partition_by=["pair_id"])

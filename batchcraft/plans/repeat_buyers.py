@@ -13,7 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -373,3 +373,19 @@ SELECT merchant_id, count(*) AS pairs, count(*) FILTER (WHERE label = 1) AS repe
        (count(*) FILTER (WHERE label = 1))::DOUBLE / count(*) AS rate
 FROM c GROUP BY merchant_id
 """
+
+
+def top_merchants_by_repeat_buyers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` merchants with the most repeat buyers among the labelled pairs, best first."""
+    counted = (read_table(spark, data_dir, "train_pairs").where("label = 1").groupBy("merchant_id")
+               .agg(F.count_distinct("user_id").alias("repeat_buyers")))
+    best = counted.orderBy(F.desc("repeat_buyers"), "merchant_id").limit(k)
+    order = Window.partitionBy(F.lit(0)).orderBy(F.desc("repeat_buyers"), "merchant_id")
+    return best.select(F.row_number().over(order).alias("rank"), "merchant_id", "repeat_buyers")
+
+
+TOP_MERCHANTS_BY_REPEAT_BUYERS_SQL = """
+WITH c AS (SELECT merchant_id, count(DISTINCT user_id) AS repeat_buyers FROM train_pairs WHERE label = 1 GROUP BY merchant_id)
+SELECT row_number() OVER (ORDER BY repeat_buyers DESC, merchant_id) AS rank, merchant_id, repeat_buyers
+FROM c ORDER BY rank LIMIT 10
+"""

@@ -54,11 +54,14 @@ SELECT gender, count(DISTINCT user_id) AS buyers FROM user_log WHERE action = 2
 
 
 def buyer_share_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of all buyers per raw gender code; shares can sum past 1."""
-    purchases = _purchases(spark, data_dir)
-    by_gender = agg.distinct_count_by(purchases, "gender", "user_id", "buyers")
-    total = purchases.agg(F.count_distinct("user_id")).scalar()
-    return agg.with_share_of_total(by_gender, total, "buyers", "total_buyers")
+    """Share of all buyers per raw gender code; shares can sum past 1.
+
+    Groups and total come from one scan.
+    """
+    counted = _purchases(spark, data_dir).groupingSets([["gender"], []], "gender").agg(
+        F.count_distinct("user_id").alias("buyers"), F.grouping_id().alias("_all"))
+    total = F.max(F.when(F.col("_all") == 1, F.col("buyers"))).over(Window.partitionBy(F.lit(0)))
+    return agg.with_share_of_total(counted, total, "buyers", "total_buyers").where("_all = 0").drop("_all")
 
 
 BUYER_SHARE_BY_GENDER_SQL = """
@@ -368,15 +371,16 @@ def buyer_share_by_province_and_gender(spark: SparkSession, data_dir: str) -> Da
     to the lowest, NULL if none).  A user buying in two provinces counts in
     both; within a province the shares sum to one.
 
-    The settled genders (one row per user) join the distinct (province,
-    user) purchase pairs on user_id; the province total is a window sum over
-    the few gender rows of each province.
+    One scan: the provinces a user bought in are carried along while the gender
+    is settled.  The province total is a window sum over the few gender rows of
+    each province.
     """
-    log = _log(spark, data_dir)
-    genders = agg.resolve_attribute(log, "user_id", "gender")
-    pairs = agg.filter_action(log, PURCHASE).select("province", "user_id").distinct()
-    counted = pairs.join(genders, "user_id").groupBy("province", "gender").agg(
-        F.count(F.lit(1)).alias("buyers"))
+    bought = F.collect_set(F.when(F.col("action") == PURCHASE, F.struct("province")))
+    rows = _log(spark, data_dir).groupBy("user_id", "gender").agg(F.count(F.lit(1)).alias("_n"), bought.alias("_in"))
+    best = F.min(F.struct(F.col("gender").isNull().alias("_null"), (-F.col("_n")).alias("_neg_n"), F.col("gender").alias("_v")))
+    users = rows.groupBy("user_id").agg(best.alias("_best"), F.array_distinct(F.flatten(F.collect_list("_in"))).alias("_in"))
+    counted = (users.select(F.col("_best._v").alias("gender"), F.explode("_in").alias("_p"))
+               .groupBy(F.col("_p.province").alias("province"), "gender").agg(F.count(F.lit(1)).alias("buyers")))
     total = F.sum("buyers").over(Window.partitionBy("province"))
     return agg.with_share_of_total(counted, total, "buyers", "province_buyers")
 
@@ -393,3 +397,29 @@ SELECT province, gender, buyers, sum(buyers) OVER (PARTITION BY province) AS pro
        buyers::DOUBLE / sum(buyers) OVER (PARTITION BY province) AS share
 FROM g
 """
+
+
+def buyer_retention_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the buyers won in each month buy again in later months.
+
+    A buyer belongs to the month of their first purchase; ``share`` is the part
+    of that month's buyers who buy in ``month``.
+    """
+    months = _purchases(spark, data_dir).where("month is not null").groupBy("user_id").agg(
+        F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+    counted = months.select("cohort_month", F.explode("months").alias("month")).groupBy("cohort_month", "month").agg(
+        F.count("*").alias("buyers"))
+    # Every buyer of a cohort buys in its first month.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return counted.withColumn("cohort_size", size).select(
+        "cohort_month", "month", "cohort_size", "buyers", (F.col("buyers") / F.col("cohort_size")).alias("share"))
+
+
+BUYER_RETENTION_BY_MONTH_SQL = """
+WITH b AS (SELECT DISTINCT user_id, month FROM user_log WHERE action = 2 AND month IS NOT NULL),
+     c AS (SELECT user_id, min(month) AS cohort_month FROM b GROUP BY user_id),
+     s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, month, any_value(cohort_size) AS cohort_size, count(*) AS buyers,
+       count(*)::DOUBLE / any_value(cohort_size) AS share
+FROM b JOIN c USING (user_id) JOIN s USING (cohort_month) GROUP BY cohort_month, month
+"""

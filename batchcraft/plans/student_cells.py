@@ -6,15 +6,14 @@ records into cells.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from batchcraft.operators import cells
 from batchcraft.session import new_work_path
+from batchcraft.sources.batches import BatchStore
 from batchcraft.sources.tables import read_table
-from batchcraft.sources.upsert import remove_own_folder
 
 # 1 July 2026 00:00 UTC in epoch milliseconds: the boundary between the stored
 # snapshot and the batch merged into it.
@@ -23,8 +22,6 @@ UPSERT_CUTOFF_MS = 1782864000000
 GET_ROW_KEYS = ("0000000000", "000000017")
 # Declared course columns of the pivot, matched to qualifiers exactly.
 COURSES = ("Chinese", "Math", "Physics", "English")
-# Hash buckets of a stored snapshot: the unit a merge rewrites.
-SNAPSHOT_BUCKETS = 64
 
 
 def _puts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,57 +52,37 @@ SELECT row_key, family, qualifier, ts, value FROM r WHERE rk = 1
 """
 
 
+LATEST = T.StructType([*(T.StructField(c, T.StringType()) for c in cells.CELL), T.StructField("ts", T.LongType()),
+                       T.StructField("is_delete", T.BooleanType()), T.StructField("value", T.StringType())])
+
+
 class SnapshotStore:
-    """A stored latest-mutation table, hash-bucketed by row key.
+    """A stored cell table that takes in batches of mutations.
 
-    ``merge`` rewrites only the buckets a batch touches: the merged buckets
-    are first written to a staging folder, then swapped in with a dynamic
-    partition overwrite, so untouched buckets are never read or rewritten.
+    ``merge`` writes the batch's own latest mutations and nothing else; readers
+    take the greatest mutation per cell over all batches, so order and repeats
+    do not matter.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = SNAPSHOT_BUCKETS):
-        self.spark, self.path, self.buckets = spark, path, buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64("row_key"), F.lit(self.buckets)).cast("int")
-
-    def _write(self, latest: DataFrame, path: str, dynamic: bool) -> None:
-        out = (latest.withColumn("bucket", self._bucket())
-               .repartition("bucket").sortWithinPartitions(*cells.CELL))
-        writer = out.write.mode("overwrite").partitionBy("bucket")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
-
-    def create(self, mutations: DataFrame) -> None:
-        self._write(cells.latest_mutations(mutations), self.path, dynamic=False)
-
-    def state(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
-
-    def merge(self, batch: DataFrame) -> None:
-        batch = batch.withColumn("bucket", self._bucket())
-        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = self.state().where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = cells.merge_latest(current, batch.drop("bucket"))
-        staging = self.path.rstrip("/") + "-staging-" + os.urandom(6).hex()
-        self._write(merged, staging, dynamic=False)
-        self._write(self.spark.read.parquet(staging).drop("bucket"), self.path, dynamic=True)
-        remove_own_folder(self.spark, staging)
+    def __init__(self, spark: SparkSession, path: str):
+        self.batches = BatchStore(spark, path, LATEST)
+
+    def merge(self, mutations: DataFrame) -> None:
+        self.batches.write(cells.latest_mutations(mutations).sortWithinPartitions(*cells.CELL), self.batches.next_batch())
 
     def snapshot(self) -> DataFrame:
-        return cells.live_cells(self.state())
+        greatest = F.max(F.struct("ts", "is_delete", "value")).alias("_m")
+        return cells.live_cells(self.batches.read().groupBy(*cells.CELL).agg(greatest).select(*cells.CELL, "_m.*"))
 
 
-def cells_upsert_batch(spark: SparkSession, data_dir: str,
-                       cutoff_ms: int = UPSERT_CUTOFF_MS) -> DataFrame:
+def cells_upsert_batch(spark: SparkSession, data_dir: str, cutoff_ms: int = UPSERT_CUTOFF_MS,
+                       target: str | None = None) -> DataFrame:
     """Store the snapshot of mutations before ``cutoff_ms``, merge the later
-    ones into it in place, and return the merged snapshot."""
+    ones into it, and return the merged snapshot.  With ``target``, both go
+    into the store there."""
     puts = _puts(spark, data_dir)
-    store = SnapshotStore(spark, new_work_path(spark, "cells_store"))
-    store.create(puts.where(F.col("ts") < cutoff_ms))
+    store = SnapshotStore(spark, target or new_work_path(spark, "cells_store"))
+    store.merge(puts.where(F.col("ts") < cutoff_ms))
     store.merge(puts.where(F.col("ts") >= cutoff_ms))
     return store.snapshot()
 

@@ -10,9 +10,9 @@ a restart resumes after the last committed batch.
   twice and readers only see committed files.
 * ``purchases_by_day`` and ``sales_by_province_item``: streaming
   aggregations in update mode.  Each micro-batch emits the keys whose totals
-  changed, with their new totals, and ``foreachBatch`` upserts them by key
-  into a partitioned table.  Because rows carry totals, not increments, a
-  batch replayed after a failure rewrites the same values.  No watermark
+  changed, with their new totals, and ``foreachBatch`` adds them to a batch
+  store, whose readers take the newest total per key.  Because rows carry
+  totals, not increments, a batch replayed after a failure changes nothing.  No watermark
   drops late rows: a row counts toward its key however late it arrives.
 """
 
@@ -22,30 +22,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from batchcraft.functions.codes import PURCHASE
-from batchcraft.functions.expressions import event_date
 from batchcraft.session import new_work_path
+from batchcraft.sources.batches import BatchStore
 from batchcraft.sources.tables import USER_LOG, table_path
-from batchcraft.sources.upsert import upsert, write_partitions
+
 
 # New files taken per micro-batch, so a large backlog is drained in bounded
 # batches rather than one.
 MAX_FILES_PER_TRIGGER = 1000
 
-# Hash buckets of the per-(province, item) count table, and of users within
-# each date of the per-day pairs table: the units an upsert rewrites.  More
-# buckets mean smaller rewrites per batch but more folders; one bucket per
-# date suits logs of a few million rows, large logs want tens.
-SALES_BUCKETS = 16
-DAY_USER_BUCKETS = 1
-
 
-def stream_source(path: str) -> str:
+def stream_source(spark: SparkSession, path: str) -> str:
     """A file-stream path for ``path``: folders are used as they are; a single
     file is addressed through a one-name glob, since the source lists a folder."""
-    if os.path.isfile(path):
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(at):
         folder, name = os.path.split(path)
         return os.path.join(folder, "{" + name + "}")
     return path
@@ -56,7 +51,7 @@ def read_log_stream(spark: SparkSession, path: str,
     reader = spark.readStream.schema(USER_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_source(path))
+    return reader.parquet(stream_source(spark, path))
 
 
 def _run(writer, once: bool) -> StreamingQuery:
@@ -75,93 +70,73 @@ def ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
     return _run(writer, once)
 
 
-def purchases_by_day(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, once: bool = True,
-                     user_buckets: int = DAY_USER_BUCKETS) -> StreamingQuery:
-    """Keep, per event date, the purchase rows and distinct buyers.
-
-    The stream counts purchase rows per (month, day, user_id).  Each batch's
-    changed totals are upserted into ``table/pairs``, partitioned by slot
-    (the date plus a hash bucket of the user), so a batch rewrites only the
-    slots it touches.  The touched slots' totals (rows, users) are then
-    recomputed into ``table/slots``, and ``table/days`` is rebuilt from that
-    small table (dates x buckets rows).
-    """
-    rows = read_log_stream(spark, source, max_files_per_trigger).where(
-        (F.col("action") == PURCHASE) & F.col("month").isNotNull() & F.col("day").isNotNull())
-    pairs_path, slots_path, days_path = (os.path.join(table, p) for p in ("pairs", "slots", "days"))
-    counts = rows.groupBy("month", "day", "user_id").agg(F.count(F.lit(1)).alias("n"))
+BUYER_DAYS = T.StructType([T.StructField("month", T.IntegerType()), T.StructField("day", T.IntegerType()),
+                           T.StructField("user_id", T.LongType()), T.StructField("n", T.LongType())])
+PROVINCE_ITEMS = T.StructType([T.StructField("province", T.StringType()), T.StructField("item_id", T.LongType()),
+                               T.StructField("n", T.LongType())])
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        bucket = F.lpad(F.pmod(F.xxhash64("user_id"), F.lit(user_buckets)).cast("string"), 4, "0")
-        updates = batch.withColumn("slot", F.concat_ws("_", event_date(), bucket))
-        touched = upsert(spark, updates, pairs_path, ["month", "day", "user_id"], "slot")
-        if not touched:
-            return
-        pairs = spark.read.parquet(pairs_path).where(F.col("slot").isin(touched))
-        slots = pairs.groupBy("slot", "month", "day").agg(
-            F.sum("n").alias("purchases"), F.count(F.lit(1)).alias("buyers"))
-        write_partitions(slots, slots_path, "slot")
-        days = spark.read.parquet(slots_path).groupBy("month", "day").agg(
-            F.sum("purchases").alias("purchases"), F.sum("buyers").alias("buyers"))
-        days.coalesce(1).write.mode("overwrite").parquet(days_path)
 
+def _keep_totals(counts: DataFrame, store: BatchStore, checkpoint: str, once: bool) -> StreamingQuery:
+    """Write every micro-batch's changed totals to ``store``."""
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(apply))
+              .foreachBatch(lambda batch, number: store.write(batch, number)))
     return _run(writer, once)
 
 
+def purchases_by_day(spark: SparkSession, source: str, table: str, checkpoint: str,
+                     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, once: bool = True) -> StreamingQuery:
+    """Keep purchase rows per event date and buyer; readers sum them up by date."""
+    rows = read_log_stream(spark, source, max_files_per_trigger).where(
+        (F.col("action") == PURCHASE) & F.col("month").isNotNull() & F.col("day").isNotNull())
+    counts = rows.groupBy("month", "day", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return _keep_totals(counts, BatchStore(spark, table, BUYER_DAYS), checkpoint, once)
+
+
 def read_purchases_by_day(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(table, "days")).select(
-        F.col("month").cast("int"), F.col("day").cast("int"), F.col("purchases").cast("long"),
-        F.col("buyers").cast("long"))
+    """Purchases and distinct buyers per event date; no rows before the first purchase."""
+    newest = BatchStore(spark, table, BUYER_DAYS).newest(["month", "day", "user_id"])
+    return newest.groupBy("month", "day").agg(F.sum("n").alias("purchases"), F.count("*").alias("buyers"))
 
 
 def sales_by_province_item(spark: SparkSession, source: str, table: str, checkpoint: str,
                            max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
                            once: bool = True) -> StreamingQuery:
-    """Keep purchase counts per (province, item_id), upserted by key into a
-    table bucketed by a hash of the key."""
+    """Keep purchase counts per (province, item_id)."""
     rows = read_log_stream(spark, source, max_files_per_trigger).where(F.col("action") == PURCHASE)
     counts = rows.groupBy("province", "item_id").agg(F.count(F.lit(1)).alias("n"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("province", "item_id"), F.lit(SALES_BUCKETS)).cast("int")
-        upsert(spark, batch.withColumn("bucket", bucket), table, ["province", "item_id"], "bucket")
-
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(apply))
-    return _run(writer, once)
+    return _keep_totals(counts, BatchStore(spark, table, PROVINCE_ITEMS), checkpoint, once)
 
 
 def read_sales_by_province_item(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("province", "item_id", "n")
+    """Purchases per (province, item_id); no rows before the first purchase."""
+    return BatchStore(spark, table, PROVINCE_ITEMS).newest(["province", "item_id"])
 
 
 # ---------------------------------------------------------------- jobs
 
-def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
-    root = new_work_path(spark, job)
+def _paths(spark: SparkSession, job: str, target: str | None) -> tuple[str, str]:
+    """Table and checkpoint below ``target``, which a later call resumes, or below a new folder."""
+    root = target or new_work_path(spark, job)
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 
-def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream ``user_log`` into a Parquet sink until drained; return the sink."""
-    sink, checkpoint = _paths(spark, "stream_log_ingest")
+    sink, checkpoint = _paths(spark, "stream_log_ingest", target)
     ingest(spark, table_path(data_dir, "user_log"), sink, checkpoint)
     return spark.read.schema(USER_LOG).parquet(sink)
 
 
-def stream_purchases_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_purchases_by_day(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Running purchases and buyers per event date over the log stream."""
-    table, checkpoint = _paths(spark, "stream_purchases_by_day")
+    table, checkpoint = _paths(spark, "stream_purchases_by_day", target)
     purchases_by_day(spark, table_path(data_dir, "user_log"), table, checkpoint)
     return read_purchases_by_day(spark, table)
 
 
-def stream_sales_by_province_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_by_province_item(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Running purchase counts per (province, item) over the log stream."""
-    table, checkpoint = _paths(spark, "stream_sales_by_province_item")
+    table, checkpoint = _paths(spark, "stream_sales_by_province_item", target)
     sales_by_province_item(spark, table_path(data_dir, "user_log"), table, checkpoint)
     return read_sales_by_province_item(spark, table)
 

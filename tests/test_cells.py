@@ -33,8 +33,8 @@ def test_store_merge_equals_rebuild_and_is_idempotent(spark, tmp_path):
             rows.append((f"{k:03d}", "C", "Math" if t % 2 else "Physics", 100 * t + k, op,
                          None if op == "delete" else f"v{k}-{t}"))
     m = spark.createDataFrame(rows, SCHEMA)
-    store = SnapshotStore(spark, os.path.join(str(tmp_path), "store"), buckets=4)
-    store.create(m.where("ts < 250"))
+    store = SnapshotStore(spark, os.path.join(str(tmp_path), "store"))
+    store.merge(m.where("ts < 250"))
     batch = m.where("ts >= 250")
     store.merge(batch)
     want = snap(cells.cells_snapshot(m))

@@ -47,3 +47,8 @@ def test_init_is_repeatable_and_distinct(spark):
     a = km.init_centres(df, 4, seed=1)
     b = km.init_centres(df.repartition(7), 4, seed=1)
     assert a == b and len({c.coords for _, c in a}) == 4
+
+
+def test_init_with_fewer_places_than_centres(spark):
+    df = spark.createDataFrame([(i, float(i % 3), 0.0) for i in range(60)], "point_id long, x double, y double")
+    assert len(km.init_centres(df, 4, seed=1)) == 3

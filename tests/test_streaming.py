@@ -4,8 +4,6 @@ counted twice, late rows included."""
 import datetime
 import os
 
-import pytest
-
 from pyspark.sql import functions as F
 
 from batchcraft.sources.tables import USER_LOG
@@ -27,8 +25,7 @@ def drop_files(spark, folder, df, parts):
     df.repartition(parts).write.mode("append").parquet(folder)
 
 
-@pytest.mark.parametrize("user_buckets", [1, 4])
-def test_ingest_and_counts_survive_restarts(spark, tmp_path, user_buckets):
+def test_ingest_and_counts_survive_restarts(spark, tmp_path):
     root = str(tmp_path)
     src = os.path.join(root, "landing")
     first, second = log_rows(spark, 60), log_rows(spark, 40, offset=60)
@@ -38,13 +35,11 @@ def test_ingest_and_counts_survive_restarts(spark, tmp_path, user_buckets):
     sales, ck3 = os.path.join(root, "sales"), os.path.join(root, "ck3")
     for _ in range(2):                       # second run finds nothing new
         log_stream.ingest(spark, src, sink, ck, max_files_per_trigger=1)
-        log_stream.purchases_by_day(spark, src, days, ck2, max_files_per_trigger=1,
-                                    user_buckets=user_buckets)
+        log_stream.purchases_by_day(spark, src, days, ck2, max_files_per_trigger=1)
         log_stream.sales_by_province_item(spark, src, sales, ck3, max_files_per_trigger=1)
     drop_files(spark, src, second, 2)
     log_stream.ingest(spark, src, sink, ck, max_files_per_trigger=1)
-    log_stream.purchases_by_day(spark, src, days, ck2, max_files_per_trigger=1,
-                                user_buckets=user_buckets)
+    log_stream.purchases_by_day(spark, src, days, ck2, max_files_per_trigger=1)
     log_stream.sales_by_province_item(spark, src, sales, ck3, max_files_per_trigger=1)
 
     everything = first.unionByName(second)
@@ -64,3 +59,13 @@ def test_ingest_and_counts_survive_restarts(spark, tmp_path, user_buckets):
     got_sales = {(r.province, r.item_id): r.n
                  for r in log_stream.read_sales_by_province_item(spark, sales).collect()}
     assert got_sales == want_sales
+
+
+def test_a_log_without_purchases_gives_no_rows(spark, tmp_path):
+    root = str(tmp_path)
+    src = os.path.join(root, "landing")
+    drop_files(spark, src, log_rows(spark, 10).withColumn("action", F.lit(0)), 1)
+    log_stream.purchases_by_day(spark, src, os.path.join(root, "days"), os.path.join(root, "c1"))
+    log_stream.sales_by_province_item(spark, src, os.path.join(root, "sales"), os.path.join(root, "c2"))
+    assert log_stream.read_purchases_by_day(spark, os.path.join(root, "days")).count() == 0
+    assert log_stream.read_sales_by_province_item(spark, os.path.join(root, "sales")).count() == 0
