@@ -77,8 +77,10 @@ def _peel(cells: Column, attempt: int) -> Column:
 
     # Where no cell holds a single digest, there is nothing to begin with.
     steps = F.when(F.exists(cells, single), F.sequence(F.lit(0), F.lit(_PASSES * _CELLS - 1))).otherwise(F.array(F.lit(0)))
+    # With every field nullable, as they are after a step, Spark need not convert the state each time.
+    start = F.struct(cells.alias("cells"), F.lit(0).alias("found")).cast("struct<cells:array<struct<n:int,x:bigint>>,found:int>")
     return F.aggregate(
-        steps, F.struct(cells.alias("cells"), F.lit(0).alias("found")), visit,
+        steps, start, visit,
         lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["x"] != 0)), s["found"]))
 
 

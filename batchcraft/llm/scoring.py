@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from batchcraft.llm.components import saved
 
 ORDERS = (2, 3, 4, 5)
-TABLE_BITS = 21
+TABLE_BITS = 20
 FREQUENT_WORDS = 100_000
 _END = 255  # never part of UTF-8
 _PAD = 8
@@ -138,18 +138,19 @@ def count_corpus(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.uint32)
         words: Counter = Counter()
+        one = np.uint32(1)
         for batch in batches:
             texts = [(t.as_py() or "").encode() for t in batch.column("text")]
             for text in texts:
                 words.update(_words(text))
-            if len(words) > 1_000_000:
+            if len(words) > 500_000:
                 yield _counts("word", [_word_hash(w) for w in words], list(words.values()), [0] * len(words))
                 words.clear()
             for history, _, counts in _segments(texts):
                 bits, slots, n = _decisions(history)
                 real = np.repeat(counts, n)
                 for table, slot in zip(tables, slots, strict=True):
-                    table += np.bincount((2 * slot + bits)[real], minlength=2 << TABLE_BITS).astype(np.uint32)
+                    np.add.at(table, (2 * slot + bits)[real], one)
         yield _counts("word", [_word_hash(w) for w in words], list(words.values()), [0] * len(words))
         pairs = tables.reshape(-1, 2)
         seen = np.flatnonzero(pairs.any(1))
