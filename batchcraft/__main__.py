@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     run.add_argument("--master", default=None)
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                     help="a parameter of the job, such as k=5 or target=/data/tables/log")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -53,8 +55,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'python -m batchcraft list'")
+    parameters = dict(setting.split("=", 1) for setting in args.set)
+    if unknown := set(parameters) - set(inspect.signature(available[args.job]).parameters):
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
+    parameters = {k: int(v) if v.lstrip("-").isdigit() else v for k, v in parameters.items()}
     spark = build_session(master=args.master)
-    result = available[args.job](spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **parameters)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
