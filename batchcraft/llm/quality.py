@@ -237,7 +237,7 @@ def is_held_out():
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score and verdict of every document, from a model of the labelled ones."""
+    """Quality score and predicted label of every document, from a model of the labelled ones."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = train_quality(documents, training_labels(labels))
