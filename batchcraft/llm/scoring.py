@@ -30,7 +30,8 @@ TABLE_BITS = 20
 FREQUENT_WORDS = 100_000
 _END = 255  # never part of UTF-8
 _PAD = 8
-_SEGMENT = 1 << 18
+_COUNTED = 1 << 20  # bytes looked at together when counting
+_SCORED = 1 << 15  # and when scoring
 _BLOCK_BITS = 512
 _RATE = 2.0
 # Starting weights of the predictors, shortest context first, by gate: how often
@@ -42,10 +43,11 @@ _WEIGHTS = np.array([
 
 
 def _byte_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A prefix code for bytes: code lengths, and per step the node decided at and the bit.
+    """A prefix code for bytes: code lengths, where each code starts, and all codes in a row.
 
-    Built from rough letter frequencies.  Any code gives valid probabilities;
-    a fitting one asks fewer questions.
+    A step of a code is twice the node decided at, plus the bit.  Built from
+    rough letter frequencies.  Any code gives valid probabilities; a fitting one
+    asks fewer questions.
     """
     weight = {b: 0.02 for b in range(256)}
     weight |= {b: 0.1 for b in range(33, 91)} | {b: 0.15 for b in range(128, 192)}
@@ -57,52 +59,70 @@ def _byte_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     while len(heap) > 1:
         (w1, _, a), (w2, _, b) = heapq.heappop(heap), heapq.heappop(heap)
         heapq.heappush(heap, (w1 + w2, next(tie), (a, b)))
-    paths, number, stack = {}, itertools.count(), [(heap[0][2], ())]
-    while stack:
-        node, path = stack.pop()
-        if isinstance(node, int):
-            paths[node] = path
-        else:
-            n = next(number)
-            stack += [(node[k], (*path, (n, k))) for k in (0, 1)]
+    # Nodes are numbered from the top down, so that a byte's first decisions lie side by side in the tables.
+    paths, number, level = {}, itertools.count(), [(heap[0][2], ())]
+    while level:
+        below = []
+        for node, path in level:
+            if isinstance(node, int):
+                paths[node] = path
+            else:
+                n = next(number)
+                below += [(node[k], (*path, 2 * n + k)) for k in (0, 1)]
+        level = below
     length = np.array([len(paths[b]) for b in range(256)])
-    nodes, bits = np.zeros((2, 256, length.max()), np.uint8)
-    for b, path in paths.items():
-        nodes[b, :len(path)], bits[b, :len(path)] = zip(*path, strict=True)
-    return length, nodes, bits
+    return length, np.cumsum(length) - length, np.concatenate([paths[b] for b in range(256)])
 
 
-_LENGTH, _NODES, _BITS = _byte_code()
+_LENGTH, _START, _STEPS = _byte_code()
 
 
-def _decisions(history: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Bits of ``history[_PAD:]``, their slot in each predictor's table, and bits per byte."""
-    now = history[_PAD:]
-    n = _LENGTH[now]
-    step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    at = np.repeat(now.astype(np.int64) * _NODES.shape[1], n) + step
-    node = _NODES.ravel()[at].astype(np.uint32) * np.uint32(0x9E3779B1)
-    context, slots = np.zeros(len(now), np.uint32), []
+def _contexts(history: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The bytes that count in ``history[_PAD:]``, and each predictor's slot for what comes before them."""
+    kept = np.flatnonzero(counts)
+    context, slots = np.zeros(len(counts), np.uint32), []
     for back in range(1, max(ORDERS) + 1):
         context = (context + history[_PAD - back:len(history) - back] + np.uint32(1)) * np.uint32(0x2C1B3C6D)
         context ^= context >> np.uint32(15)
         if back in ORDERS:
-            slots.append((((np.repeat(context, n) ^ node) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - TABLE_BITS)).astype(np.int64))
-    return _BITS.ravel()[at], slots, n
+            slots.append((context[kept] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - TABLE_BITS))
+    return history[_PAD:][kept], slots
 
 
-def _segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _decisions(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many decisions each byte takes; per decision, the position of its byte, and its step."""
+    n = _LENGTH[data]
+    byte = np.repeat(np.arange(len(data)), n)
+    return n, byte, _STEPS[np.arange(len(byte)) + (_START[data] - np.cumsum(n) + n)[byte]]
+
+
+def _places(slot: np.ndarray, byte: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Where decisions are in a predictor's table, which has two places for each slot."""
+    return (2 * slot.astype(np.int64))[byte] ^ steps
+
+
+def _add_counts(table: np.ndarray, slot: np.ndarray, data: np.ndarray) -> None:
+    """Count the decisions of ``data``.  Bytes that repeat in the same context are added up before they are spelled out."""
+    pairs = np.sort(slot << np.uint32(8) | data)
+    first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+    times = np.diff(first, append=len(pairs)).astype(np.uint32)
+    pairs = pairs[first]
+    _, byte, steps = _decisions(pairs & np.uint32(255))
+    np.add.at(table, _places(pairs >> np.uint32(8), byte, steps), times[byte])
+
+
+def _segments(texts: list[bytes], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Texts cut into runs of bounded size: bytes after ``_PAD`` bytes of context, which text each
     byte is of, and whether it counts (padding between texts does not)."""
     held, owner, size = [], [], 0
     for k, text in enumerate(texts):
         data = np.frombuffer(bytes(_PAD) + text + bytes([_END]), np.uint8)
-        for low in range(_PAD, len(data), _SEGMENT):
-            part = data[low - _PAD:low + _SEGMENT]
+        for low in range(_PAD, len(data), limit):
+            part = data[low - _PAD:low + limit]
             held.append(part)
             owner.append((k, len(part)))
             size += len(part)
-            if size >= _SEGMENT:
+            if size >= limit:
                 yield _joined(held, owner)
                 held, owner, size = [], [], 0
     if held:
@@ -138,7 +158,6 @@ def count_corpus(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.uint32)
         words: Counter = Counter()
-        one = np.uint32(1)
         for batch in batches:
             texts = [(t.as_py() or "").encode() for t in batch.column("text")]
             for text in texts:
@@ -146,11 +165,10 @@ def count_corpus(documents: DataFrame) -> DataFrame:
             if len(words) > 500_000:
                 yield _counts("word", [_word_hash(w) for w in words], list(words.values()), [0] * len(words))
                 words.clear()
-            for history, _, counts in _segments(texts):
-                bits, slots, n = _decisions(history)
-                real = np.repeat(counts, n)
+            for history, _, counts in _segments(texts, _COUNTED):
+                data, slots = _contexts(history, counts)
                 for table, slot in zip(tables, slots, strict=True):
-                    np.add.at(table, (2 * slot + bits)[real], one)
+                    _add_counts(table, slot, data)
         yield _counts("word", [_word_hash(w) for w in words], list(words.values()), [0] * len(words))
         pairs = tables.reshape(-1, 2)
         seen = np.flatnonzero(pairs.any(1))
@@ -166,47 +184,55 @@ def _counts(kind: str, key, n, ones) -> pa.RecordBatch:
 
 
 def _odds_table(bits: DataFrame) -> np.ndarray:
-    """Per slot, log odds of a 1 in steps of 1/256, times 4, plus how often it was seen (0 never to 2 often)."""
+    """Per predictor, slot and bit: log odds of that bit in steps of 1/256, times 4, plus how often the slot was seen
+    (0 never to 2 often)."""
     odds = F.round(F.log((F.col("ones") + 0.05) / (F.col("n") - F.col("ones") + 0.05)) * 256)
-    rows = bits.select(F.col("key").cast("int"), (F.greatest(F.least(odds, F.lit(8190)), F.lit(-8190)) * 4
-                                                  + F.when(F.col("n") < 8, 1).otherwise(2)).cast("short").alias("value")).toArrow()
-    table = np.zeros(len(ORDERS) << TABLE_BITS, np.int16)
-    table[rows.column("key").to_numpy()] = rows.column("value").to_numpy()
-    return table
+    rows = bits.select(F.col("key").cast("int"), F.greatest(F.least(odds, F.lit(8190)), F.lit(-8190)).cast("short").alias("odds"),
+                       F.when(F.col("n") < 8, 1).otherwise(2).cast("short").alias("seen")).toArrow()
+    key, odds, seen = (rows.column(c).to_numpy() for c in ("key", "odds", "seen"))
+    table = np.zeros((len(ORDERS) << TABLE_BITS, 2), np.int16)
+    table[key, 0], table[key, 1] = seen - 4 * odds, seen + 4 * odds
+    return table.reshape(len(ORDERS), -1)
 
 
 def text_scores(texts: list[bytes], table: np.ndarray) -> np.ndarray:
     """Log10 probability of each text, its end included."""
-    table = table.reshape(len(ORDERS), -1)
     total = np.zeros(len(texts))
-    drift: dict[int, np.ndarray] = {}
-    for history, owner, counts in _segments(texts):
-        bits, slots, n = _decisions(history)
-        real = np.repeat(counts, n)
-        found = np.stack([row[slot[real]] for row, slot in zip(table, slots, strict=True)])
-        bits, text = bits[real], np.repeat(owner, n)[real]
-        odds = (found >> 2).astype(np.float32) / 256
-        weights = _WEIGHTS[(found[-1] & 3) * 3 + (found[-2] & 3)].T
-        sign = bits * np.float32(2) - 1
-        mixed = np.einsum("kn,kn->n", weights, odds)
-        miss = sign / (1 + np.exp(np.clip(sign * mixed, -30, 30)))
+    # Of the text that the last segment ended in: blocks so far, and the sums of their errors.
+    last, done, drift = -1, 0, np.zeros(len(ORDERS))
+    for history, owner, counts in _segments(texts, _SCORED):
+        data, slots = _contexts(history, counts)
+        n, byte, steps = _decisions(data)
+        found = [row[_places(slot, byte, steps)] for row, slot in zip(table, slots, strict=True)]
+        odds = [(f >> 2).astype(np.float32) * np.float32(1 / 256) for f in found]
+        gate = (found[-1] & 3) * 3 + (found[-2] & 3).astype(np.int64)
+        mixed = sum(weight[gate] * o for weight, o in zip(_WEIGHTS.T.copy(), odds, strict=True))
+        miss = 1 / (1 + np.exp(mixed))
         # The weights in force for a block of decisions follow the errors of the text's earlier blocks.
-        first = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
-        sizes = np.diff(np.append(first, len(text)))
+        text = owner[counts]
+        start = np.flatnonzero(np.diff(text, prepend=-1))
+        text, sizes = text[start], np.add.reduceat(n, start)
         blocks = -(-sizes // _BLOCK_BITS)
-        inner = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-        begin = np.repeat(first, blocks) + inner * _BLOCK_BITS
-        slope = np.add.reduceat(miss * odds, begin, axis=1)
-        past = np.cumsum(slope, axis=1) - slope
-        past -= np.repeat(past[:, np.cumsum(blocks) - blocks], blocks, axis=1)
-        for k in {int(text[0]), int(text[-1])}:
-            own = text[begin] == k
-            past[:, own] += drift.get(k, np.zeros(len(ORDERS)))[:, None]
-            drift[k] = (past[:, own] + slope[:, own])[:, -1]
-        seen = np.repeat(inner + 1, np.diff(np.append(begin, len(text)))) * np.float32(_BLOCK_BITS)
-        change = np.repeat(past, np.diff(np.append(begin, len(text))), axis=1) * (_RATE / (seen + 2000))
-        mixed += np.einsum("kn,kn->n", change.astype(np.float32), odds)
-        total -= np.bincount(text, np.logaddexp(0, -sign * mixed), len(texts))
+        first = np.cumsum(blocks) - blocks
+        inner = np.arange(blocks.sum()) - np.repeat(first, blocks)
+        begin = np.repeat(np.cumsum(sizes) - sizes, blocks) + inner * _BLOCK_BITS
+        lengths = np.diff(begin, append=len(mixed))
+        carried = text[0] == last
+        if carried:
+            inner[:blocks[0]] += done
+        rate = _RATE / ((inner + 1) * _BLOCK_BITS + 2000)
+        ends = np.zeros(len(ORDERS))
+        for k, o in enumerate(odds):
+            slope = np.add.reduceat(miss * o, begin)
+            past = np.cumsum(slope, dtype=np.float64) - slope
+            past -= np.repeat(past[first], blocks)
+            if carried:
+                past[:blocks[0]] += drift[k]
+            ends[k] = past[-1] + slope[-1]
+            mixed += np.repeat((past * rate).astype(np.float32), lengths) * o
+        last, done, drift = text[-1], inner[-1] + 1, ends
+        loss = np.log1p(np.exp(-np.clip(mixed, -80, 80)))
+        total[text] -= np.add.reduceat(loss, np.cumsum(sizes) - sizes, dtype=np.float64)
     return total / np.log(10)
 
 
@@ -231,11 +257,14 @@ def score_texts(documents: DataFrame, counts: DataFrame, frequent_words: int = F
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, table = shipped.value
+        hashed: dict[bytes, int] = {}
         for batch in batches:
             texts = [(t.as_py() or "").encode() for t in batch.column("text")]
             rows = []
             for text in texts:
-                hashes = [_word_hash(w) for w in _words(text)]
+                if len(hashed) > 200_000:
+                    hashed.clear()
+                hashes = [hashed[w] if w in hashed else hashed.setdefault(w, _word_hash(w)) for w in _words(text)]
                 found = [known.get(h) for h in hashes]
                 rare = [h for h, p in zip(hashes, found, strict=True) if p is None]
                 rows.append((len(hashes), sum(p for p in found if p is not None), rare))

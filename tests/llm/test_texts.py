@@ -165,14 +165,28 @@ def test_text_scores(documents, texts, nothing):
 
 def test_scores_are_probabilities():
     random = np.random.default_rng(0)
-    n = len(scoring.ORDERS) << scoring.TABLE_BITS
-    table = (random.integers(-500, 500, n) * 4 + random.integers(0, 3, n)).astype(np.int16)
+    odds, seen = random.integers(-500, 500, (len(scoring.ORDERS), 1 << scoring.TABLE_BITS)), random.integers(0, 3, 1 << scoring.TABLE_BITS)
+    table = np.stack([seen - 4 * odds, seen + 4 * odds], 2).astype(np.int16).reshape(len(scoring.ORDERS), -1)
     # A text's end is the byte 255, so a text up to any byte leaves that byte's share of its own.
     ends = 10 ** scoring.text_scores([b""], table)[0]
     longer = 10 ** scoring.text_scores([bytes([b]) for b in range(255)], table)
     assert sum(2.0 ** -scoring._LENGTH) == pytest.approx(1) and ends + longer.sum() < 1
     # The texts beside it don't change a text's score.
     assert scoring.text_scores([b"ab"], table)[0] == pytest.approx(scoring.text_scores([b"", b"ab", b"ab" * 900], table)[1])
+    # Nor do they change that of a text long enough to be scored in several runs.
+    long = b"A plain line of text, said again and again. " * 3000
+    assert np.isfinite(scoring.text_scores([long], table)).all()
+    assert scoring.text_scores([long], table)[0] == pytest.approx(scoring.text_scores([b"x", long, b"y"], table)[1])
+
+
+def test_counts_of_repeated_bytes():
+    random = np.random.default_rng(1)
+    slot, data = random.integers(0, 3, 500).astype(np.uint32), random.integers(60, 70, 500).astype(np.uint8)
+    table = np.zeros(2 << scoring.TABLE_BITS, np.uint32)
+    scoring._add_counts(table, slot, data)
+    _, byte, steps = scoring._decisions(data)
+    want = collections.Counter((2 * int(slot[b])) ^ int(s) for b, s in zip(byte, steps, strict=True))
+    assert {int(k): int(table[k]) for k in np.flatnonzero(table)} == want
 
 
 def test_quality_of_held_out_documents(spark, sf001, nothing):
