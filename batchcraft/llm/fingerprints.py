@@ -65,10 +65,15 @@ def _peel(cells: Column, attempt: int) -> Column:
         cell = state["cells"][step % _CELLS]
 
         def taken(one: Column) -> Column:
-            return F.struct(F.transform(state["cells"], lambda c, i: F.when(
-                (i == one["a"]) | (i == one["b"]) | (i == one["c"]),
-                F.struct((c["n"] - one["n"]).alias("n"), c["x"].bitwiseXOR(one["x"]).alias("x"))).otherwise(c)
-            ).alias("cells"), (state["found"] + 1).alias("found"))
+            # Three cells change, one in each row; those between them are copied as they are.
+            cells, parts, start = state["cells"], [], F.lit(0)
+            for k in ("a", "b", "c"):
+                cell = cells[one[k]]
+                parts += [F.slice(cells, start + 1, one[k] - start), F.array(F.struct(
+                    (cell["n"] - one["n"]).alias("n"), cell["x"].bitwiseXOR(one["x"]).alias("x")))]
+                start = one[k] + 1
+            rest = F.slice(cells, start + 1, _CELLS - start)
+            return F.struct(F.concat(*parts, rest).alias("cells"), (state["found"] + 1).alias("found"))
 
         place = _place(cell["x"], attempt)
         return F.when(single(cell), _let(F.struct(
