@@ -62,7 +62,7 @@ def _peel(cells: Column, attempt: int) -> Column:
         return (F.abs(cell["n"]) == 1) & (_checksum(cell["x"]) == cell["x"].bitwiseAND(F.lit(0xFFFF)))
 
     def visit(state: Column, step: Column) -> Column:
-        cell = state["cells"][step % _CELLS]
+        cell = state["cells"][step]
 
         def taken(one: Column) -> Column:
             # Three cells change, one in each row; those between them are copied as they are.
@@ -80,12 +80,15 @@ def _peel(cells: Column, attempt: int) -> Column:
             cell["n"].alias("n"), cell["x"].alias("x"), _cell(place, 0).alias("a"), _cell(place, 1).alias("b"),
             _cell(place, 2).alias("c")), taken)).otherwise(state)
 
-    # Where no cell holds a single digest, there is nothing to begin with.
-    steps = F.when(F.exists(cells, single), F.sequence(F.lit(0), F.lit(_PASSES * _CELLS - 1))).otherwise(F.array(F.lit(0)))
+    def sweep(state: Column, _: Column) -> Column:
+        # Where no cell holds a single digest, nothing more comes out.
+        return F.when(F.exists(state["cells"], single), F.aggregate(
+            F.sequence(F.lit(0), F.lit(_CELLS - 1)), state, visit)).otherwise(state)
+
     # With every field nullable, as they are after a step, Spark need not convert the state each time.
     start = F.struct(cells.alias("cells"), F.lit(0).alias("found")).cast("struct<cells:array<struct<n:int,x:bigint>>,found:int>")
     return F.aggregate(
-        steps, start, visit,
+        F.sequence(F.lit(1), F.lit(_PASSES)), start, sweep,
         lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["x"] != 0)), s["found"]))
 
 
