@@ -3,8 +3,8 @@ import pytest
 
 from batchcraft.operators import matrix
 
-M = [[29, 18, 38, 17], [60, 26, 30, 59], [27, 93, 79, 7]]
-N = [[87, 50], [64, 88], [46, 49], [84, 3]]
+M = [[2, -1, 0, 3], [4, 5, 1, 0], [-2, 0, 6, 1]]
+N = [[1, 2], [3, 0], [-1, 4], [2, -3]]
 SCHEMA = "pair_id long, side string, n_rows int, n_cols int, i long, j long, v long"
 
 
@@ -28,7 +28,7 @@ def as_dense(df, pid, shape):
 
 def test_small_product(spark):
     got = as_dense(matrix.multiply(entries(spark, {1: (M, N)})), 1, (3, 2))
-    assert got.tolist() == [[6851, 4947], [13220, 6935], [12523, 13426]]
+    assert got.tolist() == [[5, -5], [18, 12], [-6, 17]]
 
 
 def test_random_sparse_products_match_numpy(spark):

@@ -11,7 +11,7 @@ def ids(df):
 
 
 def test_selection_modes_and_positions(spark):
-    df = spark.createDataFrame([(1, "tom", 18, 60.0), (2, "ann", 17, 50.0), (3, "bo", 19, 70.0),
+    df = spark.createDataFrame([(1, "ivo", 18, 63.5), (2, "ann", 17, 50.0), (3, "bo", 19, 70.0),
                                 (4, "cy", None, 55.0)], A)
     assert ids(rel.select_equal(df, "age", 18)) == [1]
     assert ids(rel.select_smaller(df, "age", 18)) == [2]

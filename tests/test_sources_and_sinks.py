@@ -14,13 +14,13 @@ def write(path, text):
 def test_delimited_with_source_and_both_line_endings(spark, tmp_path):
     # Made-up person rows for the test.
     d = str(tmp_path)
-    write(os.path.join(d, "Ra1.txt"), "1,tom,18,60\n2,ann,17,50")
+    write(os.path.join(d, "Ra1.txt"), "1,ivo,18,63\n2,ann,17,50")
     write(os.path.join(d, "Ra2.txt"), "3,bo,19,70\r\n")
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
                            T.StructField("age", T.IntegerType()), T.StructField("weight", T.DoubleType())])
     rows = files.scan_with_source(spark, d, schema).collect()
     assert sorted((r.id, r.source) for r in rows) == [(1, "Ra1.txt"), (2, "Ra1.txt"), (3, "Ra2.txt")]
-    assert {r.name for r in rows} == {"tom", "ann", "bo"}
+    assert {r.name for r in rows} == {"ivo", "ann", "bo"}
     whole = {r.file_name: r.content for r in files.scan_whole_files(spark, d).collect()}
     assert whole["Ra2.txt"] == "3,bo,19,70\r\n"
     assert files.scan_lines(spark, os.path.join(d, "Ra1.txt")).count() == 2
