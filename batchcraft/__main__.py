@@ -16,7 +16,7 @@ import inspect
 from batchcraft.session import build_session
 
 PLAN_MODULES = ("shopping", "log_store", "relations", "texts", "matrices", "student_cells",
-                "kmeans", "repeat_buyers")
+                "kmeans", "repeat_buyers", "buyer_behaviour")
 
 
 def jobs() -> dict:

@@ -145,3 +145,48 @@ def init_centres(points: DataFrame, k: int, seed: int, coords: Sequence[str] = (
     first = (points.select(key, *coords, seeded_hash(seed, key).alias("_h"))
              .groupBy(*coords).agg(F.min(F.struct("_h", key)).alias("_first")).orderBy("_first").limit(k).collect())
     return [(int(r["_first"][key]), Centre(n, tuple(float(r[c]) for c in coords))) for n, r in enumerate(first, 1)]
+
+
+def _farthest(points: DataFrame, centres: Sequence[Centre], coords: Sequence[str]) -> tuple[float, tuple[float, ...]]:
+    """Squared distance and coordinates of the point farthest from its nearest centre."""
+    far = points.select(nearest(centres, coords)["d2"].alias("_d2"), *coords).agg(
+        F.max(F.struct("_d2", *coords)).alias("far")).first()["far"]
+    return far["_d2"], tuple(far[c] for c in coords)
+
+
+def settle(points: DataFrame, k: int, coords: Sequence[str] = ("x", "y"), weight: str = "n",
+           tolerance: float = 1e-9) -> list[Centre]:
+    """Up to ``k`` centres of points that count ``weight`` times, moved until they stay.
+
+    The first centre is the heaviest point, and each further one the point
+    farthest from those before it, so the rows' order does not matter.  A
+    centre that loses all its points starts again at the farthest one.  There
+    are fewer than ``k`` centres only if there are fewer different points.
+    """
+    cached = points.select(*coords, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        heaviest = cached.agg(F.max(F.struct(weight, *coords)).alias("p")).first()["p"]
+        if heaviest is None:
+            return []
+        centres = [Centre(1, tuple(heaviest[c] for c in coords))]
+        while len(centres) < k:
+            distance, place = _farthest(cached, centres, coords)
+            if distance == 0:
+                break
+            centres.append(Centre(len(centres) + 1, place))
+        while True:
+            means = cached.groupBy(nearest(centres, coords)["cluster_id"].alias("cluster_id")).agg(
+                F.sum(weight).alias("n"),
+                *[(F.sum(F.col(c) * F.col(weight)) / F.sum(weight)).alias(f"m{i}") for i, c in enumerate(coords)])
+            moved = {r["cluster_id"]: Centre(r["cluster_id"], tuple(r[f"m{i}"] for i in range(len(coords))), r["n"])
+                     for r in means.collect()}
+            for c in centres:
+                if c.cluster_id not in moved:
+                    moved[c.cluster_id] = Centre(c.cluster_id, _farthest(cached, list(moved.values()), coords)[1])
+            still = all(abs(a - b) <= tolerance for c in centres
+                        for a, b in zip(c.coords, moved[c.cluster_id].coords))
+            centres = [moved[c.cluster_id] for c in centres]
+            if still:
+                return centres
+    finally:
+        cached.unpersist()
