@@ -136,11 +136,12 @@ def compare_versions(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Fingerprints of two versions, and how alike they are.
 
     ``pairs`` has unique ``keys`` and the digests ``before`` and ``after``
-    (see ``paragraph_digests``).  Returns ``keys, fingerprint_before,
+    (see ``paragraph_digests``).  It is read several times, so save it first if
+    it is costly to make.  Returns ``keys, fingerprint_before,
     fingerprint_after, n_differing, likeness``.  ``likeness`` is the share of
     paragraphs in both versions among those in either, 1 for two empty texts.
     """
-    pairs = saved(pairs.select(*keys, "before", "after"), "versions")
+    pairs = pairs.select(*keys, "before", "after")
     n_before, n_after = F.size("before"), F.size("after")
     waiting, solved, attempt, prints = pairs, [], 0, None
     while True:
@@ -157,7 +158,8 @@ def compare_versions(pairs: DataFrame, keys: list[str]) -> DataFrame:
         failed = results.where("n_differing is null").select(*keys)
         if failed.isEmpty():
             break
-        waiting = pairs.join(failed, keys)
+        # Only the pairs still open are shuffled by later attempts.
+        waiting = saved(waiting.join(failed, keys), "waiting")
         attempt += 1
     found = solved[0]
     for more in solved[1:]:
