@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from batchcraft.operators import classify, metrics
+from batchcraft.plans import repeat_buyers
 
 
 def planted(spark, n=4000):
@@ -29,3 +30,18 @@ def test_every_family_learns_a_planted_signal(spark):
 def test_feature_arrays_keep_raw_values(spark):
     row = classify.assemble_features(planted(spark, 10)).where("user_id = 7").first()
     assert row.f_basic == [7.0, 1.0] and row.f_full == [7.0, 1.0, 8.0, 7.0]
+
+
+def test_every_unlabelled_pair_is_scored_once(spark, sf0001):
+    got = repeat_buyers.score_unlabelled_pairs(spark, sf0001).collect()
+    pairs = spark.read.parquet(f"{sf0001}/train_pairs.parquet").where("label is null")
+    want = {(r.user_id, r.merchant_id) for r in pairs.collect()}
+    assert {(r.user_id, r.merchant_id) for r in got} == want and len(got) == len(want)
+    assert all(0 <= r.probability <= 1 and r.prediction == (r.probability >= 0.5) for r in got)
+
+
+def test_boosted_trees_score_the_test_half(spark, sf0001):
+    got = repeat_buyers.train_gbt_repeat_buyer(spark, sf0001).collect()
+    half = repeat_buyers.train_test_split(spark, sf0001).where("part = 'test'").collect()
+    assert sorted((r.user_id, r.merchant_id, r.label) for r in got) == sorted(
+        (r.user_id, r.merchant_id, r.label) for r in half)
