@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from batchcraft.llm import (chat, decontaminate, fingerprints, packing, quality, repeats, scoring, simhash,
                             suffixes, token_counts, warc)
 
@@ -198,3 +199,20 @@ def test_quality_of_held_out_documents(spark, sf001, nothing):
     odd = spark.createDataFrame([(1, None, "old"), (2, "", "old"), (3, "\n\n", "old")], SCHEMA)
     assert all(0 <= r.score <= 1 for r in quality.score_quality(odd, model).collect())
     assert quality.score_quality(nothing, model).count() == 0
+
+
+def test_pipeline_keeps_one_row_of_repeated_and_missing_ids(spark, sf001):
+    # Made-up texts without anything in common, some under a repeated id or none.
+    rng = np.random.default_rng(5)
+    a, b, c, d, e = (" ".join("".join(rng.choice(list("abcdefghij"), 7)) for _ in range(60)) for _ in range(5))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (2, d), (2, e), (None, d)]
+    docs = spark.createDataFrame([(i, t, "en", "made", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    want = collections.Counter([(1, a), (None, b), (None, c), (2, d), (2, e)])
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, sf001)
+    assert collections.Counter((r.doc_id, r.text) for r in once.collect()) == want
+    cut = corpus_pipeline.cut_repeated_passages(spark, once, sf001)
+    assert collections.Counter((r.doc_id, r.text) for r in cut.collect()) == want
+    # A passage that two documents without ids share goes from both.
+    shared = docs.limit(0).union(spark.createDataFrame([(None, a + b, "en", "made", 1), (None, c + b, "en", "made", 1)], docs.schema))
+    assert {r.text for r in corpus_pipeline.cut_repeated_passages(spark, shared, sf001).collect()} == {a, c}
