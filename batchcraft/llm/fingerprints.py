@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from batchcraft.llm.components import saved
 
-PIECE_CHARS = 200
+PIECE_CHARS = 40
 _ROW = 16
 _CELLS = 3 * _ROW
 _PASSES = 5
@@ -30,7 +30,8 @@ _BLOCK_DIGESTS = 18
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs, which end at line breaks.
 
-    Longer paragraphs count in pieces of ``PIECE_CHARS``.  The last 16 bits of a
+    Longer paragraphs count in pieces of ``PIECE_CHARS``, short enough that small
+    texts have several.  The last 16 bits of a
     digest are a checksum of the others.  NULL and empty texts have none.
     """
     pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\n]{1,%d}" % PIECE_CHARS), F.lit(0))

@@ -123,6 +123,15 @@ def test_paragraph_sketches(spark, nothing):
         assert (row.fingerprint_before == row.fingerprint_after) == (a == b)
 
 
+@pytest.mark.parametrize("length", [100, 300, 397])
+def test_short_texts_resemble_their_edited_versions(spark, length):
+    # Made-up text in one line, of which the second half is replaced.
+    text = "".join(np.random.default_rng(length).choice(list("abcdefgh "), length))
+    pairs = spark.createDataFrame([(1, text, text[:length // 2] + "z" * (length // 2))], "id long, a string, b string").select(
+        "id", fingerprints.paragraph_digests(F.col("a")).alias("before"), fingerprints.paragraph_digests(F.col("b")).alias("after"))
+    assert fingerprints.compare_versions(pairs, ["id"]).first().likeness >= 0.2
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>é</p>" * 200, "<p>é</p>" * 200, "short", "short", None, "", "x\r\n\r\ny" * 300]
     pages = spark.createDataFrame([(i, f"http://a.example/{i} ü\n", h) for i, h in enumerate(html)],
