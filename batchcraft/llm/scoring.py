@@ -2,8 +2,10 @@
 
 A text is a sequence of binary decisions: the code bits of its bytes, shorter
 for common letters.  For each decision, several predictors look up how often it
-went either way after the same last bytes, in tables of hashed contexts counted
-over all training texts.  Their log odds are added up with weights that a gate
+went either way after the same last bytes in all training texts.  These counts
+are a table with a row for each context and next byte, which grows with the
+corpus.  Texts are dealt into parts, and each part is joined with the rows of the
+contexts that occur in it.  The predictors' log odds are added up with weights that a gate
 chooses by how much the longer contexts have seen.  Going through a text, the
 weights follow the errors made so far in it, so the mix adapts to each text.
 
@@ -26,12 +28,13 @@ from pyspark.sql import functions as F
 from batchcraft.llm.components import saved
 
 ORDERS = (2, 3, 4, 5)
-TABLE_BITS = 20
+PART_BYTES = 8_000_000
 FREQUENT_WORDS = 100_000
 _END = 255  # never part of UTF-8
 _PAD = 8
 _COUNTED = 1 << 20  # bytes looked at together when counting
 _SCORED = 1 << 15  # and when scoring
+_LOOKED_UP = 128  # such runs share one search for their contexts
 _BLOCK_BITS = 512
 _RATE = 2.0
 # Starting weights of the predictors, shortest context first, by gate: how often
@@ -59,7 +62,7 @@ def _byte_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     while len(heap) > 1:
         (w1, _, a), (w2, _, b) = heapq.heappop(heap), heapq.heappop(heap)
         heapq.heappush(heap, (w1 + w2, next(tie), (a, b)))
-    # Nodes are numbered from the top down, so that a byte's first decisions lie side by side in the tables.
+    # Nodes are numbered from the top down, so that a byte's first decisions lie side by side.
     paths, number, level = {}, itertools.count(), [(heap[0][2], ())]
     while level:
         below = []
@@ -77,16 +80,16 @@ def _byte_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _LENGTH, _START, _STEPS = _byte_code()
 
 
-def _contexts(history: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The bytes that count in ``history[_PAD:]``, and each predictor's slot for what comes before them."""
+def _contexts(history: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """For each predictor, a key for every byte that counts in ``history[_PAD:]``: how many bytes before it
+    are looked at, these bytes, and in the lowest 8 bits the byte itself."""
     kept = np.flatnonzero(counts)
-    context, slots = np.zeros(len(counts), np.uint32), []
+    key, keys = history[_PAD:].astype(np.int64), []
     for back in range(1, max(ORDERS) + 1):
-        context = (context + history[_PAD - back:len(history) - back] + np.uint32(1)) * np.uint32(0x2C1B3C6D)
-        context ^= context >> np.uint32(15)
+        key |= history[_PAD - back:len(history) - back].astype(np.int64) << 8 * back
         if back in ORDERS:
-            slots.append((context[kept] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - TABLE_BITS))
-    return history[_PAD:][kept], slots
+            keys.append(key[kept] | back << 48)
+    return keys
 
 
 def _decisions(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,19 +99,37 @@ def _decisions(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return n, byte, _STEPS[np.arange(len(byte)) + (_START[data] - np.cumsum(n) + n)[byte]]
 
 
-def _places(slot: np.ndarray, byte: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Where decisions are in a predictor's table, which has two places for each slot."""
-    return (2 * slot.astype(np.int64))[byte] ^ steps
+def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many decisions each key's byte takes; per decision, the position of its key, and its context and step."""
+    n, byte, steps = _decisions(keys & 255)
+    return n, byte, (keys >> 8 << 9)[byte] | steps
 
 
-def _add_counts(table: np.ndarray, slot: np.ndarray, data: np.ndarray) -> None:
-    """Count the decisions of ``data``.  Bytes that repeat in the same context are added up before they are spelled out."""
-    pairs = np.sort(slot << np.uint32(8) | data)
-    first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-    times = np.diff(first, append=len(pairs)).astype(np.uint32)
-    pairs = pairs[first]
-    _, byte, steps = _decisions(pairs & np.uint32(255))
-    np.add.at(table, _places(pairs >> np.uint32(8), byte, steps), times[byte])
+def decision_counts(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts with steps, ascending, and how often each was taken, from distinct ``keys`` seen ``n`` times."""
+    _, byte, places = _places(keys)
+    order = np.argsort(places)
+    places = places[order]
+    first = np.flatnonzero(np.diff(places, prepend=-1))
+    times = np.add.reduceat(n[byte][order], first) if len(first) else n[:0]
+    # An end that no search passes.
+    return np.append(places[first], np.iinfo(np.int64).max), np.append(times, 0)
+
+
+def _odds(keys: np.ndarray, counted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the decisions of each key start; per decision, log odds of the step taken, and how often its
+    context was seen (0 never to 2 often).  Keys that repeat are looked up once."""
+    keys, inverse = np.unique(keys, return_inverse=True)
+    n, _, places = _places(keys)
+
+    def times(places: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(counted[0], places)
+        return np.where(counted[0][at] == places, counted[1][at], 0)
+
+    taken, other = times(places), times(places ^ 1)
+    seen = taken + other
+    return ((np.cumsum(n) - n)[inverse], np.log((taken + 0.05) / (other + 0.05)).astype(np.float32),
+            (seen > 0).astype(np.int8) + (seen >= 8))
 
 
 def _segments(texts: list[bytes], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -149,67 +170,76 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def count_corpus(documents: DataFrame) -> DataFrame:
-    """What the models learn from ``documents``: ``kind, key, n, ones``.
+    """What the models learn from ``documents``: ``kind, key, n``.
 
-    Kind ``word`` counts word hashes.  Kind ``bit`` has, per slot of the
-    predictors' tables, how many decisions fell there and how many were 1.
-    Each task adds up its own counts first.
+    Kind ``word`` counts word hashes.  Kind ``byte`` counts each byte after each
+    context (see ``_contexts``), exactly.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.uint32)
         words: Counter = Counter()
         for batch in batches:
             texts = [(t.as_py() or "").encode() for t in batch.column("text")]
             for text in texts:
                 words.update(_words(text))
             if len(words) > 500_000:
-                yield _counts("word", [_word_hash(w) for w in words], list(words.values()), [0] * len(words))
+                yield _counts("word", [_word_hash(w) for w in words], list(words.values()))
                 words.clear()
             for history, _, counts in _segments(texts, _COUNTED):
-                data, slots = _contexts(history, counts)
-                for table, slot in zip(tables, slots, strict=True):
-                    _add_counts(table, slot, data)
-        yield _counts("word", [_word_hash(w) for w in words], list(words.values()), [0] * len(words))
-        pairs = tables.reshape(-1, 2)
-        seen = np.flatnonzero(pairs.any(1))
-        yield _counts("bit", seen, pairs[seen].sum(1), pairs[seen, 1])
-
-    return (documents.select("text").mapInArrow(count, "kind string, key long, n long, ones long")
-            .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones")))
-
+                for keys in _contexts(history, counts):
+                    yield _counts("byte", *np.unique(keys, return_counts=True))
+        yield _counts("word", [_word_hash(w) for w in words], list(words.values()))
 
-def _counts(kind: str, key, n, ones) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([kind] * len(key), pa.string()), *(pa.array(x, pa.int64()) for x in (key, n, ones))],
-                                      names=["kind", "key", "n", "ones"])
+    return (documents.select("text").mapInArrow(count, "kind string, key long, n long")
+            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
-def _odds_table(bits: DataFrame) -> np.ndarray:
-    """Per predictor, slot and bit: log odds of that bit in steps of 1/256, times 4, plus how often the slot was seen
-    (0 never to 2 often)."""
-    odds = F.round(F.log((F.col("ones") + 0.05) / (F.col("n") - F.col("ones") + 0.05)) * 256)
-    rows = bits.select(F.col("key").cast("int"), F.greatest(F.least(odds, F.lit(8190)), F.lit(-8190)).cast("short").alias("odds"),
-                       F.when(F.col("n") < 8, 1).otherwise(2).cast("short").alias("seen")).toArrow()
-    key, odds, seen = (rows.column(c).to_numpy() for c in ("key", "odds", "seen"))
-    table = np.zeros((len(ORDERS) << TABLE_BITS, 2), np.int16)
-    table[key, 0], table[key, 1] = seen - 4 * odds, seen + 4 * odds
-    return table.reshape(len(ORDERS), -1)
+def _counts(kind: str, key, n) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([kind] * len(key), pa.string()), pa.array(key, pa.int64()), pa.array(n, pa.int64())],
+                                      names=["kind", "key", "n"])
 
 
-def text_scores(texts: list[bytes], table: np.ndarray) -> np.ndarray:
-    """Log10 probability of each text, its end included."""
+def _contexts_of_parts(dealt: DataFrame) -> DataFrame:
+    """``part, context`` for the contexts in each part of the texts; some rows repeat."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.column("part").to_numpy()
+            for part in np.unique(parts):
+                texts = [(batch.column("text")[k].as_py() or "").encode() for k in np.flatnonzero(parts == part).tolist()]
+                found = [[np.unique(keys >> 8) for keys in _contexts(history, counts)]
+                         for history, _, counts in _segments(texts, _COUNTED)]
+                for of_all in zip(*found, strict=True):
+                    context = np.unique(np.concatenate(of_all))
+                    yield pa.RecordBatch.from_pydict({"part": np.full(len(context), part), "context": context})
+
+    return dealt.select("part", "text").mapInArrow(find, "part long, context long")
+
+
+def _runs(texts: list[bytes], counted: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple]:
+    """Runs of the texts: which text each byte is of, how many decisions it takes, and per predictor the
+    decisions' log odds and how often their contexts were seen."""
+    for runs in itertools.batched(_segments(texts, _SCORED), _LOOKED_UP):
+        keys = [_contexts(history, counts) for history, _, counts in runs]
+        looked_up = [_odds(np.concatenate(of_all), counted) for of_all in zip(*keys, strict=True)]
+        low = 0
+        for (_, owner, counts), own in zip(runs, keys, strict=True):
+            n = _LENGTH[own[0] & 255]
+            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            at = [np.repeat(start[low:low + len(n)], n) + within for start, _, _ in looked_up]
+            yield (owner[counts], n, [odds[a] for a, (_, odds, _) in zip(at, looked_up, strict=True)],
+                   [seen[a] for a, (_, _, seen) in zip(at, looked_up, strict=True)])
+            low += len(n)
+
+
+def text_scores(texts: list[bytes], counted: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Log10 probability of each text, its end included, given the ``decision_counts`` of its contexts."""
     total = np.zeros(len(texts))
     # Of the text that the last segment ended in: blocks so far, and the sums of their errors.
     last, done, drift = -1, 0, np.zeros(len(ORDERS))
-    for history, owner, counts in _segments(texts, _SCORED):
-        data, slots = _contexts(history, counts)
-        n, byte, steps = _decisions(data)
-        found = [row[_places(slot, byte, steps)] for row, slot in zip(table, slots, strict=True)]
-        odds = [(f >> 2).astype(np.float32) * np.float32(1 / 256) for f in found]
-        gate = (found[-1] & 3) * 3 + (found[-2] & 3).astype(np.int64)
+    for text, n, odds, seen in _runs(texts, counted):
+        gate = seen[-1].astype(np.int64) * 3 + seen[-2]
         mixed = sum(weight[gate] * o for weight, o in zip(_WEIGHTS.T.copy(), odds, strict=True))
         miss = 1 / (1 + np.exp(mixed))
         # The weights in force for a block of decisions follow the errors of the text's earlier blocks.
-        text = owner[counts]
         start = np.flatnonzero(np.diff(text, prepend=-1))
         text, sizes = text[start], np.add.reduceat(n, start)
         blocks = -(-sizes // _BLOCK_BITS)
@@ -251,31 +281,32 @@ def score_texts(documents: DataFrame, counts: DataFrame, frequent_words: int = F
     n_train, below = sums[0], np.log10(sums[0] + 0.1 * (sums[1] + 1))
     common = words.orderBy(F.desc("n"), "key").limit(frequent_words).toArrow()
     known = dict(zip(common.column("key").to_pylist(), (np.log10(common.column("n").to_numpy() + 0.1) - below).tolist(), strict=True))
-    # One small number per slot, whatever the size of the corpus.
-    table = _odds_table(counts.where("kind = 'bit'"))
-    shipped = spark.sparkContext.broadcast((known, table))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = shipped.value
+    shipped = spark.sparkContext.broadcast(known)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // PART_BYTES + 1)).alias("part")
+    dealt = saved(documents.select("doc_id", "text", part).repartition("part").sortWithinPartitions("part"), "dealt")
+    after = counts.where("kind = 'byte'").select(F.shiftright("key", 8).alias("context"), "key", "n")
+    needed = _contexts_of_parts(dealt).join(after, "context").select("part", "key", "n")
+
+    def score(documents: pa.Table, needed: pa.Table) -> pa.Table:
+        known = shipped.value
+        keys, first = np.unique(needed.column("key").to_numpy(), return_index=True)
+        counted = decision_counts(keys, needed.column("n").to_numpy()[first])
         hashed: dict[bytes, int] = {}
-        for batch in batches:
-            texts = [(t.as_py() or "").encode() for t in batch.column("text")]
-            rows = []
-            for text in texts:
-                if len(hashed) > 200_000:
-                    hashed.clear()
-                hashes = [hashed[w] if w in hashed else hashed.setdefault(w, _word_hash(w)) for w in _words(text)]
-                found = [known.get(h) for h in hashes]
-                rare = [h for h, p in zip(hashes, found, strict=True) if p is None]
-                rows.append((len(hashes), sum(p for p in found if p is not None), rare))
-            if rows:
-                n, base, rare = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(base, pa.float64()),
-                     pa.array(rare, pa.list_(pa.int64())), pa.array(text_scores(texts, table))],
-                    names=["doc_id", "n_tokens", "base", "rare", "score"])
-
-    scored = saved(documents.select("doc_id", "text").mapInArrow(
+        texts = [(t.as_py() or "").encode() for t in documents.column("text")]
+        n, base, rare = [], [], []
+        for text in texts:
+            if len(hashed) > 200_000:
+                hashed.clear()
+            hashes = [hashed[w] if w in hashed else hashed.setdefault(w, _word_hash(w)) for w in _words(text)]
+            found = [known.get(h) for h in hashes]
+            n.append(len(hashes))
+            base.append(sum(p for p in found if p is not None))
+            rare.append([h for h, p in zip(hashes, found, strict=True) if p is None])
+        return pa.table({"doc_id": documents.column("doc_id"), "n_tokens": pa.array(n, pa.int64()), "base": pa.array(base, pa.float64()),
+                         "rare": pa.array(rare, pa.list_(pa.int64())), "score": text_scores(texts, counted)})
+
+    scored = saved(dealt.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(
         score, "doc_id long, n_tokens long, base double, rare array<long>, score double"), "scored")
     per_word = F.log10(F.coalesce("n", F.lit(0)) + 0.1) - float(below)
     rest = (scored.select("doc_id", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("doc_id")

@@ -175,8 +175,10 @@ def test_text_scores(documents, texts, nothing):
 
 def test_scores_are_probabilities():
     random = np.random.default_rng(0)
-    odds, seen = random.integers(-500, 500, (len(scoring.ORDERS), 1 << scoring.TABLE_BITS)), random.integers(0, 3, 1 << scoring.TABLE_BITS)
-    table = np.stack([seen - 4 * odds, seen + 4 * odds], 2).astype(np.int16).reshape(len(scoring.ORDERS), -1)
+    # Made-up counts of every byte after the contexts that the texts below begin with, and of some others.
+    keys = np.unique(np.concatenate([np.arange(256) | back << 48 for back in scoring.ORDERS] + [
+        random.integers(0, 1 << 8 * back + 8, 5000) | back << 48 for back in scoring.ORDERS]))
+    table = scoring.decision_counts(keys, random.integers(1, 500, len(keys)))
     # A text's end is the byte 255, so a text up to any byte leaves that byte's share of its own.
     ends = 10 ** scoring.text_scores([b""], table)[0]
     longer = 10 ** scoring.text_scores([bytes([b]) for b in range(255)], table)
@@ -189,14 +191,26 @@ def test_scores_are_probabilities():
     assert scoring.text_scores([long], table)[0] == pytest.approx(scoring.text_scores([b"x", long, b"y"], table)[1])
 
 
-def test_counts_of_repeated_bytes():
+def test_counts_of_decisions():
     random = np.random.default_rng(1)
-    slot, data = random.integers(0, 3, 500).astype(np.uint32), random.integers(60, 70, 500).astype(np.uint8)
-    table = np.zeros(2 << scoring.TABLE_BITS, np.uint32)
-    scoring._add_counts(table, slot, data)
-    _, byte, steps = scoring._decisions(data)
-    want = collections.Counter((2 * int(slot[b])) ^ int(s) for b, s in zip(byte, steps, strict=True))
-    assert {int(k): int(table[k]) for k in np.flatnonzero(table)} == want
+    keys = np.unique(random.integers(0, 3, 500) << 8 | random.integers(60, 70, 500))
+    times = random.integers(1, 9, len(keys))
+    want = collections.Counter()
+    for key, n in zip(keys.tolist(), times.tolist(), strict=True):
+        for step in scoring._decisions(np.array([key & 255]))[2].tolist():
+            want[key >> 8 << 9 | step] += n
+    places, counted = scoring.decision_counts(keys, times)
+    assert dict(zip(places[:-1].tolist(), counted[:-1].tolist(), strict=True)) == want
+
+
+def test_every_context_has_counts_of_its_own(spark):
+    # Made-up text with far more different contexts than a table of fixed size could keep apart.
+    data = "".join(np.random.default_rng(2).choice([chr(c) for c in range(33, 127)], 400_000))
+    counts = scoring.count_corpus(spark.createDataFrame([(data,)], "text string")).where("kind = 'byte'").toArrow()
+    got = dict(zip(counts.column("key").to_pylist(), counts.column("n").to_pylist(), strict=True))
+    padded = bytes(8) + data.encode() + b"\xff"
+    want = collections.Counter(back << 48 | int.from_bytes(padded[k - back:k + 1]) for back in scoring.ORDERS for k in range(8, len(padded)))
+    assert got == want
 
 
 def test_quality_of_held_out_documents(spark, sf001, nothing):
