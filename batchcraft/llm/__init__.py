@@ -13,4 +13,7 @@ job that applies it to the tables of a data folder:
 * ``chat``            -- conversations as training text with a loss mask
 * ``warc``            -- web archives with an index and ranged reads
 * ``fingerprints``    -- sketches that recover which paragraphs differ
+* ``periodic``        -- passages that repeat the same words over and over
+* ``divergence``      -- how far the sources of a language differ in their terms
+* ``topk``            -- exact search for the best-scoring vectors
 """

@@ -23,8 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchcraft.llm.slices import by_text_size
+
 SAMPLE_DOCS = 3000
 THRESHOLD = 0.7
+# Features take about 25 bytes of memory for a byte of text, so that much text is looked at together.
+TEXT_BYTES = 2_000_000
 
 # Byte classes: 1 lower case, 2 capitals, 3 digits, 4 blanks, 5 full stops and
 # commas, 6 other ASCII marks; bytes of non-ASCII letters count as lower case.
@@ -80,11 +84,16 @@ def line_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         own[:, k - 1] = between(kinds == k) / size
     # A word equals the one before it: the sign of repeated filler.
     blank = kinds == 4
-    first = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]])) if len(data) else np.zeros(0, int)
+    opens = np.concatenate([[False], blank])[:len(data)]
+    new_text = offsets[:-1][np.diff(offsets) > 0]
+    opens[new_text] = True
+    first = np.flatnonzero(~blank & opens)
     repeated = np.zeros(len(data), bool)
     if len(first):
         sums = np.add.reduceat(np.where(blank, np.uint64(0), _LETTER_CODES[data]), first)
-        repeated[first[1:][sums[1:] == sums[:-1]]] = True
+        # Not across texts, so that no text's features depend on those beside it.
+        text = np.searchsorted(new_text, first, side="right")
+        repeated[first[1:][(sums[1:] == sums[:-1]) & (text[1:] == text[:-1])]] = True
     words = np.zeros(len(data), bool)
     words[first] = True
     n_words = between(words)
@@ -179,15 +188,14 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample_docs: int = SA
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x, _, counts = line_features(batch.column("text"))
-                ends = np.cumsum(counts)
-                yield pa.RecordBatch.from_pydict({
-                    "quality": batch.column("quality").cast(pa.int32()),
-                    "n_lines": pa.array(counts),
-                    "features": pa.array([x[e - n:e].tobytes() for e, n in zip(ends, counts, strict=True)]),
-                })
+        for part in by_text_size(batches, TEXT_BYTES):
+            x, _, counts = line_features(part.column("text"))
+            ends = np.cumsum(counts)
+            yield pa.RecordBatch.from_pydict({
+                "quality": part.column("quality").cast(pa.int32()),
+                "n_lines": pa.array(counts),
+                "features": pa.array([x[e - n:e].tobytes() for e, n in zip(ends, counts, strict=True)]),
+            })
 
     # At most sample_docs ids: small enough for every task.
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -211,17 +219,15 @@ def score_quality(documents: DataFrame, model: LineModel, threshold: float = THR
     schema = kept.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, lengths, counts = line_features(batch.column("text"))
+        for part in by_text_size(batches, TEXT_BYTES):
+            x, lengths, counts = line_features(part.column("text"))
             good, _ = model.marginals(x, counts)
             starts = np.cumsum(counts) - counts
             weights = lengths + 1.0
             scores = np.add.reduceat(good * weights, starts) / np.add.reduceat(weights, starts)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
-                names=[*batch.schema.names, "score", "predicted"])
+                [*part.columns, pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
+                names=[*part.schema.names, "score", "predicted"])
 
     return kept.mapInArrow(score, schema)
 
