@@ -23,17 +23,16 @@ from batchcraft.llm.components import saved
 from batchcraft.llm.slices import by_text_size
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 _TEXT_BYTES = 1 << 24
 
 
-def count_chunks(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``chunk, lang, source, n, documents``: what stands between ASCII white space, with its number of occurrences.
+def count_chunks(documents: DataFrame) -> DataFrame:
+    """What stands between ASCII white space, counted: ``chunk, lang, source, n, document``.
 
-    A chunk has several rows, one per slice of the table at least.  ``documents``
-    numbers the first documents that hold it, up to ``min_documents`` of them:
-    enough to tell whether that many do.
+    A chunk has one row per document, with its occurrences ``n`` there.  Where three
+    or more documents in a part of the table hold it, they have one row in common
+    without a number for ``document``.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Partition and position number the documents: a repeated task gives the same numbers again.
@@ -46,49 +45,49 @@ def count_chunks(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
             chunks = pc.list_flatten(chunks).dictionary_encode()
             code, chunks = chunks.indices.to_numpy(), chunks.dictionary
             filled = pc.not_equal(chunks, "").to_numpy(zero_copy_only=False)[code]
-            document, code = document[filled], code[filled]
-            # First the occurrences per document, then their sum per group and chunk.
-            found, times = np.unique((group[document] * len(chunks) + code) * part.num_rows + document, return_counts=True)
-            use, document = found // part.num_rows, found % part.num_rows
+            document, code = document[filled], code[filled].astype(np.int64)
+            # First the occurrences per document, then their sum per chunk and group.
+            found, times = np.unique((code * len(example) + group[document]) * part.num_rows + document, return_counts=True)
+            use, document = found // part.num_rows, seen + found % part.num_rows
             starts = np.flatnonzero(np.diff(use, prepend=-1))
-            held = np.minimum(np.diff(starts, append=len(use)), min_documents)
-            ends = np.cumsum(held)
-            first = np.repeat(starts - (ends - held), held) + np.arange(held.sum())
-            one = pa.array(example[use[starts] // max(1, len(chunks))])
+            many = np.repeat(np.diff(starts, append=len(use)) >= 3, np.diff(starts, append=len(use)))
+            starts = np.flatnonzero(~many | (np.diff(use, prepend=-1) > 0))
+            chunk, one = use[starts] // len(example), pa.array(example[use[starts] % len(example)])
             yield pa.RecordBatch.from_arrays([
-                chunks.take(pa.array(use[starts] % max(1, len(chunks)))).cast(pa.string()),
-                part.column("lang").take(one), part.column("source").take(one),
-                pa.array(np.add.reduceat(times, starts) if len(starts) else times),
-                pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(seen + document[first])),
-            ], names=["chunk", "lang", "source", "n", "documents"])
+                chunks.take(pa.array(chunk)).cast(pa.string()), part.column("lang").take(one), part.column("source").take(one),
+                pa.array(np.add.reduceat(times, starts) if len(starts) else times), pa.array(document[starts], mask=many[starts]),
+            ], names=["chunk", "lang", "source", "n", "document"])
             seen += part.num_rows
 
     texts = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    return texts.mapInArrow(count, "chunk string, lang string, source string, n long, documents array<long>")
+    return texts.mapInArrow(count, "chunk string, lang string, source string, n long, document long")
 
 
-def _first(documents: Column, n: int) -> Column:
-    return F.slice(F.array_distinct(F.flatten(F.collect_list(documents))), 1, n)
+def count_terms(documents: DataFrame) -> DataFrame:
+    """``lang, term, source, n``: occurrences of the terms that at least three documents of a language have.
 
-
-def count_terms(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``lang, term, uses``: terms in at least ``min_documents`` documents of a language.
-
-    ``uses`` lists the sources that have the term, with their occurrences ``n``.
     Terms are runs of letters and non-ASCII characters, with A-Z in lower case.
     """
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     # All rows of a chunk meet in one partition, so it is cut once, and its groups need no further shuffle.
-    distinct = (count_chunks(documents, min_documents).repartition("chunk").groupBy("chunk", "lang", "source")
-                .agg(F.sum("n").alias("n"), _first("documents", min_documents).alias("documents"))
-                .groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "documents")).alias("uses")))
-    terms = distinct.select("uses", F.explode(F.regexp_extract_all(
-        F.translate("chunk", upper, lower), F.lit(TERM), F.lit(0))).alias("term"))
-    return (terms.select("term", F.inline("uses")).groupBy("lang", "term", "source")
-            .agg(F.sum("n").alias("n"), _first("documents", min_documents).alias("documents"))
-            .groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("uses"),
-                                         F.size(_first("documents", min_documents)).alias("n_documents"))
-            .where(F.col("n_documents") >= min_documents).select("lang", "term", "uses"))
+    merged = (count_chunks(documents).repartition("chunk").groupBy("chunk", "lang", "source")
+              .agg(F.sum("n").alias("n"), F.count("*").alias("rows"), F.count("document").alias("known"),
+                   F.min("document").alias("first"), F.max("document").alias("last")))
+    # As before: a row for each of one or two documents, a row without a number for more.
+    row = lambda n, document: F.struct(n.alias("n"), document.cast("long").alias("document"))
+    n, first, last = F.col("n"), F.col("first"), F.col("last")
+    rows = (F.when((F.col("rows") > 2) | (F.col("known") < F.col("rows")), F.array(row(n, F.lit(None))))
+            .when(F.col("rows") == 2, F.array(row(n, first), row(F.lit(0).cast("long"), last))).otherwise(F.array(row(n, first))))
+    terms = (merged.select("chunk", "lang", "source", F.inline(rows))
+             .groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "document")).alias("uses"))
+             .select("uses", F.explode(F.regexp_extract_all(F.translate("chunk", upper, lower), F.lit(TERM), F.lit(0))).alias("term"))
+             .select("term", F.inline("uses")))
+    # Several chunks of one document can hold a term, so numbers are compared where no chunk settles the matter.
+    return (terms.repartition("lang", "term").groupBy("lang", "term")
+            .agg(F.collect_list(F.struct("source", "n")).alias("uses"), (F.count("*") > F.count("document")).alias("many"),
+                 F.size(F.collect_set("document")).alias("few"))
+            .where("many or few >= 3").select("lang", "term", F.inline("uses"))
+            .groupBy("lang", "term", "source").agg(F.sum("n").alias("n")))
 
 
 def _share(n: Column, total: Column) -> Column:
@@ -106,7 +105,7 @@ def _ranked(values: DataFrame, part: str) -> DataFrame:
     return values.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
 
 
-def compare_sources(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
+def compare_sources(documents: DataFrame, top_terms: int = TOP_TERMS) -> DataFrame:
     """Per source of a language, its distance to every other source and the terms it uses more than the language does.
 
     Returns ``lang, source, part, item, value, rank``.  With shares p of the source
@@ -118,8 +117,8 @@ def compare_sources(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, to
     as empty text, and repeated rows as documents of their own.  Other columns
     don't matter.
     """
-    terms = saved(count_terms(documents, min_documents), "terms")
-    uses = terms.select("lang", "term", F.inline("uses"))
+    uses = saved(count_terms(documents), "terms")
+    terms = uses.groupBy("lang", "term").agg(F.sum("n").alias("n"))
     # One row per source: small tables from here on, unless stated otherwise.
     sources = saved(
         documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
@@ -146,8 +145,7 @@ def compare_sources(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, to
             .select("lang", "source", "item", (_apart(p, q) - _apart(p, q0) - _apart(p0, q) + _apart(p0, q0)).alias("value")))
     distances = neither.union(first).union(second).union(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
-    in_lang = (terms.select("lang", "term", F.aggregate("uses", F.lit(0).cast("long"), lambda s, u: s + u["n"]).alias("n"))
-               .join(sources.groupBy("lang").agg((F.sum("total") - F.sum("n_terms") + F.max("n_terms")).alias("total")), "lang")
+    in_lang = (terms.join(sources.groupBy("lang").agg((F.sum("total") - F.sum("n_terms") + F.max("n_terms")).alias("total")), "lang")
                .select("lang", "term", _share(F.col("n"), F.col("total")).alias("q")))
     typical = (shares.join(in_lang, ["lang", "term"]).where("p > q")
                .select("lang", "source", F.col("term").alias("item"), _apart(p, q).alias("value")))
