@@ -28,7 +28,7 @@ from batchcraft.llm.slices import by_text_size
 SAMPLE_DOCS = 3000
 THRESHOLD = 0.7
 # Features take about 25 bytes of memory for a byte of text, so that much text is looked at together.
-TEXT_BYTES = 2_000_000
+TEXT_BYTES = 500_000
 
 # Byte classes: 1 lower case, 2 capitals, 3 digits, 4 blanks, 5 full stops and
 # commas, 6 other ASCII marks; bytes of non-ASCII letters count as lower case.
