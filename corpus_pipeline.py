@@ -48,7 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = simhash.near_duplicates(spark, by_row(docs)).select(F.col("doc_id").alias("row"), "component_id")
     kept = (docs.select("doc_id", "row").join(groups, "row").groupBy("component_id")
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row"))
-    return docs.join(kept, "row").select(*COLUMNS, "row")
+    # Saved, its size is known: Spark then sends a small table to the texts instead of shuffling them.
+    return docs.join(saved(kept, "kept"), "row").select(*COLUMNS, "row")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
     docs = numbered(docs)
     hit = decontaminate.contamination(by_row(docs), benchmark).where("n_hit > 0").select(F.col("doc_id").alias("row"))
-    return docs.join(hit, "row", "left_anti").select(*COLUMNS, "row")
+    return docs.join(saved(hit, "contaminated"), "row", "left_anti").select(*COLUMNS, "row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
