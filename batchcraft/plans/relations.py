@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from batchcraft.operators import relational as rel
-from batchcraft.sources.tables import read_table
+from batchcraft.session import new_work_path
+from batchcraft.sources.files import parse_fields
+from batchcraft.sources.tables import RELATION_A, RELATION_B, read_table
 
 RECORD = ["id", "name", "age", "weight"]
 
@@ -126,3 +129,38 @@ SELECT id, name, age, weight FROM relation_a WHERE rel = 'a2'
 EXCEPT
 SELECT id, name, age, weight FROM relation_a WHERE rel = 'a1'
 """
+
+
+# Fields of the person and body lines; the body's gender is a flag in text form.
+PERSON_LINE = T.StructType([RELATION_A[c] for c in RECORD])
+BODY_LINE = T.StructType([RELATION_B["id"], T.StructField("gender", T.StringType()), RELATION_B["height"]])
+
+
+def relation_folder_algebra(spark: SparkSession, folder: str, first: str = "Ra1.txt", second: str = "Ra2.txt",
+                            bodies: str = "Rb.txt", rejected: str | None = None) -> DataFrame:
+    """Union, intersection, difference and join of relations that lie in one folder of text files.
+
+    ``first`` and ``second`` name the files with lines ``id,name,age,weight``,
+    ``bodies`` the one with ``id,gender,height``; other files are left alone.  The
+    column ``operation`` says what a row belongs to: each distinct record of either
+    person file (``union``), of both (``intersection``) and of the second alone
+    (``difference``), and every match of a line of the first with a body line
+    (``join``).  Gender is 1 where the flag is 1, else 0.
+
+    Unusable lines are written to the table ``rejected`` with their file and a reason.
+    """
+    lines = spark.read.option("lineSep", "\n").text(folder).select("value", F.col("_metadata.file_name").alias("file"))
+    persons = parse_fields(lines.where(F.col("file").isin(first, second)), PERSON_LINE)
+    measured = parse_fields(lines.where(F.col("file") == bodies), BODY_LINE)
+    faults = [df.where("reason is not null").select("file", F.col("value").alias("line"), "reason") for df in (persons, measured)]
+    faults[0].union(faults[1]).write.parquet(rejected or new_work_path(spark, "rejected_relation_lines"))
+
+    persons, measured = (df.where("reason is null") for df in (persons, measured))
+    # One pass over the person lines decides all three set operations.
+    found = persons.groupBy(*RECORD).agg(F.bool_or(F.col("file") == first).alias("one"), F.bool_or(F.col("file") == second).alias("two"))
+    operations = F.array_compact(F.array(F.lit("union"), F.when(F.expr("one and two"), "intersection"), F.when(F.expr("two and not one"), "difference")))
+    sets = found.select(F.explode(operations).alias("operation"), "id", "name", "age", F.lit(None).cast("int").alias("gender"),
+                        "weight", F.lit(None).cast("double").alias("height"))
+    flagged = measured.select("id", (F.col("gender") == "1").cast("int").alias("gender"), "height")
+    joined = rel.natural_join(persons.where(F.col("file") == first).select(*RECORD), flagged, ["id"], JOINED)
+    return sets.union(joined.select(F.lit("join").alias("operation"), *JOINED))
