@@ -1,4 +1,4 @@
-"""Jobs over ``matrix_entries``: shape checks and M x N products per pair."""
+"""Shape checks and M x N products per pair, over ``matrix_entries`` or matrix files."""
 
 from __future__ import annotations
 
@@ -46,10 +46,13 @@ def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
     lines in one folder per pair and read back from them."""
     entries = _entries(spark, data_dir)
     matrix.check_pairs(entries, empty_side=True)
-    product = matrix.multiply(entries)
-    path = new_work_path(spark, "matrix_multiply")
+    return _through_text(matrix.multiply(entries), new_work_path(spark, "matrix_multiply"))
+
+
+def _through_text(product: DataFrame, path: str) -> DataFrame:
+    """``product`` written as ``i,j<TAB>v`` lines in one folder per pair, and read back."""
     sinks.sink_delimited(product, path, ["i", "j"], ["v"], partition_by=["pair_id"])
-    lines = spark.read.schema("value string, pair_id bigint").text(path)
+    lines = product.sparkSession.read.schema("value string, pair_id bigint").text(path)
     cell, v = F.split("value", "\t")[0], F.split("value", "\t")[1]
     return lines.select("pair_id", F.split(cell, ",")[0].cast("long").alias("i"),
                         F.split(cell, ",")[1].cast("long").alias("j"), v.cast("long").alias("v"))
@@ -81,3 +84,40 @@ WITH s AS (SELECT pair_id, max(n_rows) FILTER (WHERE side = 'M') AS r,
            GROUP BY m.pair_id, m.i, n.j)
 SELECT g.pair_id, g.i, g.j, coalesce(p.v, 0)::BIGINT AS v FROM g LEFT JOIN p USING (pair_id, i, j)
 """
+
+
+def multiply_matrix_files(spark: SparkSession, folder: str, target: str | None = None, checked: str | None = None) -> DataFrame:
+    """M times N for every pair of matrix files below ``folder``.
+
+    A pair is a folder with its number as name.  It holds the files
+    ``M_<rows>_<columns>`` and ``N_<rows>_<columns>`` with lines ``i,j<TAB>v``,
+    counted from 1.  A pair is good if it has one file of each kind, their shapes
+    fit, and every line is an entry inside its shape.  Empty files don't count.  The table ``checked`` lists
+    all pairs, those left out with the ``reason``.  Products go to
+    ``target`` as text, one folder per pair, and are read back from there.
+    """
+    name = r"/(-?[0-9]+)/([MN])_([0-9]+)_([0-9]+)$"
+
+    def named(df: DataFrame, path) -> DataFrame:
+        part = lambda k: F.regexp_extract(path, name, k)
+        return df.where(path.rlike(name)).withColumns({
+            "pair_id": part(1).cast("long"), "side": part(2), "n_rows": part(3).cast("long"), "n_cols": part(4).cast("long")})
+
+    # Only the paths are read here.
+    found = named(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path"), F.col("path"))
+    texts = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder).select("value", F.col("_metadata.file_path").alias("path"))
+    number = lambda k: F.regexp_extract("value", r"\A(-?[0-9]+),(-?[0-9]+)\t(-?[0-9]+)\z", k).try_cast("long")
+    entries = named(texts, F.col("path")).select("pair_id", "side", "n_rows", "n_cols", number(1).alias("i"), number(2).alias("j"), number(3).alias("v"))
+
+    of = lambda side, c: F.max(F.when(F.col("side") == side, F.col(c)))
+    inside = F.expr("i between 1 and n_rows and j between 1 and n_cols and v is not null")
+    pairs = found.groupBy("pair_id").agg(F.count_if(F.col("side") == "M").alias("m"), F.count_if(F.col("side") == "N").alias("n"),
+                                         of("M", "n_cols").alias("m_cols"), of("N", "n_rows").alias("n_rows"))
+    wrong = entries.where(~F.coalesce(inside, F.lit(False))).groupBy("pair_id").agg(F.count("*").alias("wrong"))
+    reason = (F.when((F.col("m") != 1) | (F.col("n") != 1), F.format_string("%d files of M and %d of N", "m", "n"))
+              .when(F.col("m_cols") != F.col("n_rows"), F.format_string("M has %d columns, N %d rows", "m_cols", "n_rows"))
+              .when(F.col("wrong") > 0, F.format_string("%d lines without an entry inside the shape", "wrong")))
+    checked = checked or new_work_path(spark, "matrix_files_checked")
+    pairs.join(wrong, "pair_id", "left").select("pair_id", reason.alias("reason")).write.parquet(checked)
+    good = spark.read.schema("pair_id long, reason string").parquet(checked).where("reason is null").select("pair_id")
+    return _through_text(matrix.multiply(entries.join(good, "pair_id")), target or new_work_path(spark, "matrix_files_product"))

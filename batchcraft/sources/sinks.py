@@ -32,10 +32,10 @@ def sink_delimited(df: DataFrame, path: str, keys: Sequence[str], values: Sequen
 
     line = joined(keys) if not values else F.concat(joined(keys), F.lit(key_sep), joined(values))
     out = df.select(*partition_by, line.alias("value"))
-    writer = out.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.text(path)
+        # A folder's lines meet in few tasks, so it has few files; large folders are still split.
+        out = out.hint("rebalance", *partition_by)
+    out.write.mode("overwrite").partitionBy(*partition_by).text(path)
 
 
 def split_by_key(df: DataFrame, key: str, path: str) -> None:
