@@ -94,3 +94,19 @@ def cell_versions(mutations: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         latest.alias("_m")).select(*CELL, "puts", "deletes", "first_ts", "last_ts",
                                    (~F.col("_m.d")).alias("live"))
+
+
+def cell_changes(mutations: DataFrame, since: int) -> DataFrame:
+    """What the mutations from ``since`` on changed: ``change`` (added, removed or updated), ``old_value, new_value``.
+
+    Both states come out of one pass.  A cell written again with the same value has
+    not changed.
+    """
+    mutation = F.struct("ts", (F.col("op") == "delete").alias("is_delete"), "value")
+    states = mutations.groupBy(*CELL).agg(F.max(F.when(F.col("ts") < since, mutation)).alias("old"), F.max(mutation).alias("new"))
+    # A cell is there unless nothing was written or a delete came last.
+    was, now = (~F.coalesce(F.col(f"{state}.is_delete"), F.lit(True)) for state in ("old", "new"))
+    old, new = F.when(was, F.col("old.value")), F.when(now, F.col("new.value"))
+    return (states.where((was | now) & ((was != now) | ~old.eqNullSafe(new)))
+            .select(*CELL, F.when(~was, "added").when(~now, "removed").otherwise("updated").alias("change"),
+                    old.alias("old_value"), new.alias("new_value")))

@@ -59,20 +59,18 @@ LATEST = T.StructType([*(T.StructField(c, T.StringType()) for c in cells.CELL),
 class SnapshotStore:
     """A stored cell table that takes in batches of mutations.
 
-    ``merge`` writes the batch's own latest mutations and nothing else; readers
-    take the greatest mutation per cell over all batches, so order and repeats
-    do not matter.
+    ``merge`` writes the batch's own latest mutations; readers take the greatest
+    mutation per cell over all batches, so order and repeats do not matter.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.batches = BatchStore(spark, path, LATEST)
+        self.batches = BatchStore(spark, path, LATEST, cells.CELL, ["ts", "is_delete", "value"])
 
     def merge(self, mutations: DataFrame) -> None:
         self.batches.write(cells.latest_mutations(mutations).sortWithinPartitions(*cells.CELL), self.batches.next_batch())
 
     def snapshot(self) -> DataFrame:
-        greatest = F.max(F.struct("ts", "is_delete", "value")).alias("_m")
-        return cells.live_cells(self.batches.read().groupBy(*cells.CELL).agg(greatest).select(*cells.CELL, "_m.*"))
+        return cells.live_cells(self.batches.current())
 
 
 def cells_upsert_batch(spark: SparkSession, data_dir: str, cutoff_ms: int = UPSERT_CUTOFF_MS,
@@ -140,3 +138,18 @@ FROM cell_puts c LEFT JOIN s USING (row_key, family, qualifier)
 GROUP BY c.row_key, c.family, c.qualifier
 """
 
+
+
+def cell_changes_since(spark: SparkSession, data_dir: str, since_ms: int = UPSERT_CUTOFF_MS) -> DataFrame:
+    """Cells added, removed or given another value since ``since_ms``, with the old and new value."""
+    return cells.cell_changes(_puts(spark, data_dir), since_ms)
+
+
+CELL_CHANGES_SINCE_SQL = "WITH b AS (" + CELLS_SNAPSHOT_SQL.replace(
+    "FROM cell_puts", "FROM (FROM cell_puts WHERE ts < 1782864000000)") + "), a AS (" + CELLS_SNAPSHOT_SQL + """)
+SELECT row_key, family, qualifier,
+       CASE WHEN b.ts IS NULL THEN 'added' WHEN a.ts IS NULL THEN 'removed' ELSE 'updated' END AS change,
+       b.value AS old_value, a.value AS new_value
+FROM b FULL JOIN a USING (row_key, family, qualifier)
+WHERE b.ts IS NULL OR a.ts IS NULL OR a.value IS DISTINCT FROM b.value
+"""

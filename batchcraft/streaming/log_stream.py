@@ -76,6 +76,14 @@ PROVINCE_ITEMS = T.StructType([T.StructField("province", T.StringType()), T.Stru
                                T.StructField("n", T.LongType())])
 
 
+def _buyer_days(spark: SparkSession, table: str) -> BatchStore:
+    return BatchStore(spark, table, BUYER_DAYS, ["month", "day", "user_id"])
+
+
+def _province_items(spark: SparkSession, table: str) -> BatchStore:
+    return BatchStore(spark, table, PROVINCE_ITEMS, ["province", "item_id"])
+
+
 def _keep_totals(counts: DataFrame, store: BatchStore, checkpoint: str, once: bool) -> StreamingQuery:
     """Write every micro-batch's changed totals to ``store``."""
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -89,12 +97,12 @@ def purchases_by_day(spark: SparkSession, source: str, table: str, checkpoint: s
     rows = read_log_stream(spark, source, max_files_per_trigger).where(
         (F.col("action") == PURCHASE) & F.col("month").isNotNull() & F.col("day").isNotNull())
     counts = rows.groupBy("month", "day", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    return _keep_totals(counts, BatchStore(spark, table, BUYER_DAYS), checkpoint, once)
+    return _keep_totals(counts, _buyer_days(spark, table), checkpoint, once)
 
 
 def read_purchases_by_day(spark: SparkSession, table: str) -> DataFrame:
     """Purchases and distinct buyers per event date; no rows before the first purchase."""
-    newest = BatchStore(spark, table, BUYER_DAYS).newest(["month", "day", "user_id"])
+    newest = _buyer_days(spark, table).current()
     return newest.groupBy("month", "day").agg(F.sum("n").alias("purchases"), F.count("*").alias("buyers"))
 
 
@@ -104,12 +112,12 @@ def sales_by_province_item(spark: SparkSession, source: str, table: str, checkpo
     """Keep purchase counts per (province, item_id)."""
     rows = read_log_stream(spark, source, max_files_per_trigger).where(F.col("action") == PURCHASE)
     counts = rows.groupBy("province", "item_id").agg(F.count(F.lit(1)).alias("n"))
-    return _keep_totals(counts, BatchStore(spark, table, PROVINCE_ITEMS), checkpoint, once)
+    return _keep_totals(counts, _province_items(spark, table), checkpoint, once)
 
 
 def read_sales_by_province_item(spark: SparkSession, table: str) -> DataFrame:
     """Purchases per (province, item_id); no rows before the first purchase."""
-    return BatchStore(spark, table, PROVINCE_ITEMS).newest(["province", "item_id"])
+    return _province_items(spark, table).current()
 
 
 # ---------------------------------------------------------------- jobs
