@@ -89,3 +89,21 @@ def approx_top_k_per_group(df: DataFrame, group: str | Sequence[str], item: str,
     est = sk.select(*group, F.explode(F.expr(f"approx_top_k_estimate(_s, {k})")).alias("_e"))
     est = est.select(*group, F.col("_e.item").alias(item), F.col("_e.count").cast("long").alias(name))
     return top_k_per_group(est, group, name, item, k, rank)
+
+
+def numbered(df: DataFrame, order: Sequence[str | Column], path: str, name: str = "nth") -> DataFrame:
+    """``df`` with each row's place (from 1) in the whole order, without bringing all rows into one task.
+
+    Rows are dealt into ranges of the order and written to ``path``.  Each range
+    numbers its own and adds the sizes of those before it.  Rows equal in ``order``
+    get their numbers in any order.
+    """
+    spark = df.sparkSession
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    # One row per range.
+    before = rows.groupBy("_range").agg(F.count("*").alias("_n")).select("_range", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return rows.withColumn("_within", within).join(F.broadcast(before), "_range").withColumn(
+        name, F.col("_before") + F.col("_within")).drop("_range", "_within", "_before")

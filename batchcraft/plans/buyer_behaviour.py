@@ -3,6 +3,7 @@ buyers, and repeat buyers predicted from their behaviour at the merchant."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,3 +137,33 @@ def predict_repeat_buyers_from_log(spark: SparkSession, data_dir: str, target: s
         name: F.lit(areas and areas[name]).cast("double") for name in ("auc_roc", "auc_pr")}
     ).write.parquet(f"{target}/test_metrics")
     return predictions.drop("prediction")
+
+
+def lift_of_saved_model(spark: SparkSession, data_dir: str, model: str, groups: int = 10) -> DataFrame:
+    """Held-out pairs from the likeliest repeat buyers to the least likely, in ten equal groups.
+
+    ``model`` is where :func:`predict_repeat_buyers_from_log` saved its model;
+    nothing is trained here.  ``lift`` compares a group's share of repeat buyers
+    with that of all held-out pairs.
+    """
+    clean = sampling.clean_training(_model_inputs(repeat_buyer_log_features(spark, data_dir)))
+    tested = sampling.train_test_split(clean, KEY, SPLIT_FRACTION, SPLIT_SEED).where("part = 'test'")
+    scored = classify.predict(PipelineModel.load(model), tested, _INPUTS, (*KEY, "label"))
+    placed = ranking.numbered(scored, [F.desc("score"), F.col("user_id"), F.col("merchant_id")], new_work_path(spark, "ranked_pairs"))
+    total, found = placed.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    # The first groups take one pair more where the number does not divide.
+    size, larger = divmod(total, groups)
+    nth, upto = F.col("nth"), larger * (size + 1)
+    tenth = F.when(nth <= upto, F.ceil(nth / (size + 1))).otherwise(larger + F.ceil((nth - upto) / max(size, 1)))
+    share = F.col("repeat_buyers") / F.col("pairs")
+    return (placed.groupBy(tenth.cast("int").alias("tenth")).agg(
+        F.count("*").alias("pairs"), F.sum("label").cast("long").alias("repeat_buyers"), F.avg("score").alias("mean_probability"))
+        .select("tenth", "pairs", "repeat_buyers", share.alias("share"), "mean_probability",
+                F.try_divide(share, F.lit(found / total if total else None).cast("double")).alias("lift")))
+
+
+def repeat_buyer_lift(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Train and save the model of the log features, then load it and rank the held-out pairs with it."""
+    target = target or new_work_path(spark, "repeat_buyer_lift")
+    predict_repeat_buyers_from_log(spark, data_dir, target)
+    return lift_of_saved_model(spark, data_dir, f"{target}/model")

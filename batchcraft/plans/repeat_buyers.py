@@ -13,13 +13,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchcraft.operators import classify, metrics, sampling
 from batchcraft.session import new_work_path
-from batchcraft.sources.tables import read_table
+from batchcraft.sources.tables import read_table, table_path
 
 KEY = ("user_id", "merchant_id")
 CLEAN_COLUMNS = ["user_id", "age_range", "gender", "merchant_id", "label"]
@@ -42,11 +43,14 @@ WHERE label IN (0, 1) AND age_range IS NOT NULL AND gender IS NOT NULL
 """
 
 
-def clean_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean set, written as a table for the training jobs and read back."""
-    path = new_work_path(spark, "clean_training_set")
-    _clean(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+def clean_training_set(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The clean set, written as ``train_pairs`` of the data folder ``target`` and read back.
+
+    The training jobs take that folder like any other: cleaning it again changes nothing.
+    """
+    target = target or new_work_path(spark, "clean_training_set")
+    _clean(spark, data_dir).write.parquet(table_path(target, "train_pairs"))
+    return read_table(spark, target, "train_pairs").select(*CLEAN_COLUMNS)
 
 
 CLEAN_TRAINING_SET_SQL = CLEAN_SQL
@@ -200,42 +204,45 @@ def _split_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return train, parts.where(F.col("part") == "test")
 
 
-def _save(spark: SparkSession, model, job: str) -> str:
-    path = new_work_path(spark, job)
+def _save(spark: SparkSession, model, job: str, target: str | None = None) -> str:
+    path = target or new_work_path(spark, job)
     model.write().save(path)
     return path
 
 
+def predict_with_saved(spark: SparkSession, model: str, pairs: DataFrame, features: str) -> DataFrame:
+    """``user_id, merchant_id, label, score, prediction`` by the model that a training job saved at ``model``."""
+    return classify.predict(PipelineModel.load(model), pairs, classify.FEATURE_SETS[features])
+
+
 def _train_and_predict(spark: SparkSession, data_dir: str, trainer, features: str, job: str,
-                       score_name: str) -> DataFrame:
+                       score_name: str, target: str | None) -> DataFrame:
     train, test = _split_halves(spark, data_dir)
-    cols = classify.FEATURE_SETS[features]
-    model = trainer(train, cols)
-    _save(spark, model, job)
-    scored = classify.predict(model, test, cols)
+    path = _save(spark, trainer(train, classify.FEATURE_SETS[features]), job, target)
+    scored = predict_with_saved(spark, path, test, features)
     return scored.select("user_id", "merchant_id", "label", F.col("score").alias(score_name),
                          "prediction")
 
 
-def train_logistic_repeat_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_logistic_repeat_buyer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Logistic regression on [age_range, gender, merchant_id]: test-half
-    probabilities and predictions; the fitted model is saved."""
+    probabilities and predictions; the fitted model is saved at ``target``."""
     return _train_and_predict(spark, data_dir, classify.fit_logistic, "f_merchant",
-                              "logistic_model", "probability")
+                              "logistic_model", "probability", target)
 
 
-def train_linear_svm_repeat_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_linear_svm_repeat_buyer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Linear SVM on [age_range, gender, merchant_id]: test-half margins and
-    predictions; the fitted model is saved."""
+    predictions; the fitted model is saved at ``target``."""
     return _train_and_predict(spark, data_dir, classify.fit_linear_svm, "f_merchant",
-                              "linear_svm_model", "margin")
+                              "linear_svm_model", "margin", target)
 
 
-def train_gbt_repeat_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_gbt_repeat_buyer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Gradient-boosted trees on all four raw features: test-half
-    probabilities and predictions; the fitted model is saved."""
+    probabilities and predictions; the fitted model is saved at ``target``."""
     return _train_and_predict(spark, data_dir, classify.fit_gbt, "f_full", "gbt_model",
-                              "probability")
+                              "probability", target)
 
 
 NAIVE_BAYES = T.StructType([
@@ -243,12 +250,12 @@ NAIVE_BAYES = T.StructType([
     T.StructField("theta_age", T.DoubleType()), T.StructField("theta_gender", T.DoubleType())])
 
 
-def train_naive_bayes_repeat_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_naive_bayes_repeat_buyer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Multinomial naive Bayes on [age_range, gender] over the whole clean
-    set (smoothing 1).  The model is fitted and saved; its parameters are
-    returned in closed form from one aggregation."""
+    set (smoothing 1).  The model is fitted and saved at ``target``; its
+    parameters are returned in closed form from one aggregation."""
     clean = _clean(spark, data_dir)
-    _save(spark, classify.fit_naive_bayes(clean, classify.FEATURE_SETS["f_basic"]), "naive_bayes_model")
+    _save(spark, classify.fit_naive_bayes(clean, classify.FEATURE_SETS["f_basic"]), "naive_bayes_model", target)
     sums = clean.groupBy("label").agg(F.count(F.lit(1)).alias("nc"),
                                       F.sum("age_range").alias("sa"), F.sum("gender").alias("sg"))
     n = clean.agg(F.count(F.lit(1))).scalar()
