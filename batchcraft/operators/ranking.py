@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchcraft.session import new_work_path
+
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -91,19 +93,26 @@ def approx_top_k_per_group(df: DataFrame, group: str | Sequence[str], item: str,
     return top_k_per_group(est, group, name, item, k, rank)
 
 
-def numbered(df: DataFrame, order: Sequence[str | Column], path: str, name: str = "nth") -> DataFrame:
-    """``df`` with each row's place (from 1) in the whole order, without bringing all rows into one task.
+def in_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """``df``, written in ranges of ``order`` and read back with the range's number in ``_range``.
 
-    Rows are dealt into ranges of the order and written to ``path``.  Each range
-    numbers its own and adds the sizes of those before it.  Rows equal in ``order``
-    get their numbers in any order.
+    Rows of a lower range come first.  Running sums over a whole order then need no
+    task that sees all rows: each range adds the totals of those before it.
     """
-    spark = df.sparkSession
+    path = new_work_path(df.sparkSession, "ranges")
     df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def numbered(df: DataFrame, order: Sequence[str | Column], name: str = "nth") -> DataFrame:
+    """``df`` with each row's place (from 1) in the whole order.
+
+    Rows equal in ``order`` get their numbers in any order.
+    """
+    rows = in_ranges(df, order)
     # One row per range.
     before = rows.groupBy("_range").agg(F.count("*").alias("_n")).select("_range", F.coalesce(
         F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return rows.withColumn("_within", within).join(F.broadcast(before), "_range").withColumn(
+    return rows.withColumn("_within", within).join(before, "_range").withColumn(
         name, F.col("_before") + F.col("_within")).drop("_range", "_within", "_before")

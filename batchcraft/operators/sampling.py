@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchcraft.functions.expressions import seeded_hash, seeded_unit
+from batchcraft.session import new_work_path
 
 
 def clean_training(df: DataFrame, label: str = "label",
@@ -44,47 +45,33 @@ def train_test_split(df: DataFrame, key: Sequence[str], fraction: float = 0.8, s
     return df.withColumn(part, F.when(u < F.lit(fraction), "train").otherwise("test"))
 
 
-# Target rows per hash bucket when undersampling: the one bucket that is ranked
-# row by row holds about this many rows, whatever the size of the input.
-ROWS_PER_BUCKET = 50_000
-
-
 def undersample(df: DataFrame, key: Sequence[str], label: str = "label", seed: int = 7,
-                buckets: int | None = None) -> DataFrame:
+                buckets: int = 1 << 16) -> DataFrame:
     """All rows of the smaller class plus exactly as many rows of the larger
     class, drawn without replacement (label 1 counts as smaller on a tie).
 
-    The larger class is ordered by a seeded hash of the key and cut at n
-    rows without a global sort: rows are counted per hash bucket (one small
-    count per bucket reaches the driver), whole buckets below the cut are
-    kept, and only the one boundary bucket is ranked.  Unless given,
-    ``buckets`` grows with the larger class so that bucket stays near
-    ``ROWS_PER_BUCKET`` rows.
+    The larger class is cut at n rows in the order of a seeded hash of the key,
+    without a global sort.  ``df`` is read once and saved with its hashes.  Rows are
+    counted per class and hash bucket, which tells the bucket of the n-th row, and
+    only that bucket is put in order.  Then a single filter takes the sample.
     """
-    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    n0, n1 = counts.get(0, 0), counts.get(1, 0)
-    small, large = (1, 0) if n1 <= n0 else (0, 1)
-    n_small = min(n0, n1)
-    if buckets is None:
-        buckets = min(max(4096, -(-max(n0, n1) // ROWS_PER_BUCKET)), 1 << 20)
-    h = seeded_hash(seed, *key)
-    bucket = F.floor((h.cast("double") + 9.223372036854775808e18) / 1.8446744073709551616e19
-                     * buckets).cast("int")
-    big = df.where(F.col(label) == large).withColumn("_h", h).withColumn(
-        "_b", F.least(bucket, F.lit(buckets - 1)))
-    per_bucket = sorted((r["_b"], r["n"]) for r in
-                        big.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect())
-    cut, taken = None, 0
-    for b, n in per_bucket:
-        if taken + n >= n_small:
-            cut = b
+    path = new_work_path(df.sparkSession, "undersample")
+    # The hash's upper half, from 0 on, in buckets of equal width.
+    bucket = F.floor((F.shiftright("_hash", 32) + (1 << 31)) * buckets / 2**32)
+    df.withColumn("_hash", seeded_hash(seed, *key)).withColumn("_bucket", bucket).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    counts = {0: {}, 1: {}}
+    for value, b, n in rows.where(F.col(label).isin(0, 1)).groupBy(label, "_bucket").agg(F.count("*")).collect():
+        counts[value][b] = n
+    small, large = (1, 0) if sum(counts[1].values()) <= sum(counts[0].values()) else (0, 1)
+    wanted, chosen = sum(counts[small].values()), F.lit(False)
+    for b, n in sorted(counts[large].items()):
+        if wanted <= n:
+            place = F.struct("_hash", *key)
+            places = rows.where((F.col(label) == large) & (F.col("_bucket") == b)).select(place.alias("place"))
+            last = places.orderBy("place").limit(wanted).agg(F.max("place")).first()[0]
+            if last:
+                chosen = place <= F.struct(*(F.lit(v) for v in last)).cast(places.schema["place"].dataType)
             break
-        taken += n
-    chosen = big.where(F.col("_b") < (cut if cut is not None else buckets))
-    if cut is not None and n_small > taken:
-        w = Window.orderBy("_h", *key)
-        edge = big.where(F.col("_b") == cut).withColumn("_r", F.row_number().over(w))
-        chosen = chosen.unionByName(edge.where(F.col("_r") <= n_small - taken).drop("_r"))
-    if n_small == 0:
-        chosen = big.limit(0)
-    return df.where(F.col(label) == small).unionByName(chosen.drop("_h", "_b"))
+        wanted -= n
+    return rows.where((F.col(label) == small) | ((F.col(label) == large) & chosen)).drop("_hash", "_bucket")

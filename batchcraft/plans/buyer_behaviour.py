@@ -149,7 +149,7 @@ def lift_of_saved_model(spark: SparkSession, data_dir: str, model: str, groups:
     clean = sampling.clean_training(_model_inputs(repeat_buyer_log_features(spark, data_dir)))
     tested = sampling.train_test_split(clean, KEY, SPLIT_FRACTION, SPLIT_SEED).where("part = 'test'")
     scored = classify.predict(PipelineModel.load(model), tested, _INPUTS, (*KEY, "label"))
-    placed = ranking.numbered(scored, [F.desc("score"), F.col("user_id"), F.col("merchant_id")], new_work_path(spark, "ranked_pairs"))
+    placed = ranking.numbered(scored, [F.desc("score"), F.col("user_id"), F.col("merchant_id")])
     total, found = placed.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     # The first groups take one pair more where the number does not divide.
     size, larger = divmod(total, groups)

@@ -277,7 +277,9 @@ FROM s
 def evaluate_logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy, precision, recall, F1 and both curve areas
     of the logistic model on the test half."""
-    scored = train_logistic_repeat_buyer(spark, data_dir)
+    path = new_work_path(spark, "logistic_scores")
+    train_logistic_repeat_buyer(spark, data_dir).write.parquet(path)
+    scored = spark.read.parquet(path)
     conf = metrics.confusion_metrics(scored)
     areas = metrics.area_under_curves(scored, score="probability").first()
     return conf.select(

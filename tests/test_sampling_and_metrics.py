@@ -30,10 +30,17 @@ def test_oversample_and_exact_undersample(spark):
     under = sampling.undersample(clean, key, seed=7, buckets=16)
     counts = {r.label: r["count"] for r in under.groupBy("label").count().collect()}
     assert counts == {0: 300, 1: 300}
-    again = sampling.undersample(clean.repartition(5), key, seed=7, buckets=16)
+    # The hash decides, whatever the number of buckets.
+    again = sampling.undersample(clean.repartition(5), key, seed=7, buckets=1000)
     assert sorted(map(tuple, under.collect())) == sorted(map(tuple, again.collect()))
 
 
+def test_undersampling_without_one_class(spark):
+    clean = sampling.clean_training(pairs(spark))
+    for rows in (clean.where("label = 1"), clean.where("label = 0"), clean.limit(0)):
+        assert sampling.undersample(rows, ["user_id", "merchant_id"]).count() == 0
+
+
 def test_split_is_repeatable(spark):
     clean = sampling.clean_training(pairs(spark))
     a = sampling.train_test_split(clean, ["user_id", "merchant_id"])
@@ -54,16 +61,18 @@ def test_confusion_and_areas_of_a_small_case(spark):
     assert a.auc_roc == pytest.approx(0.7) and a.auc_pr == pytest.approx(0.7)
 
 
-def test_areas_match_spark_evaluator_over_many_buckets(spark):
-    df = spark.range(5000).select(
-        (F.rand(3) < 0.3).cast("int").alias("label"), F.rand(4).alias("noise"))
-    df = df.withColumn("score", F.round(F.col("noise") + F.col("label") * 0.4, 3))
-    got = metrics.area_under_curves(df, score="score", buckets=32).first()
-    dd = df.withColumn("label", F.col("label").cast("double"))
-    roc = BinaryClassificationEvaluator(rawPredictionCol="score", metricName="areaUnderROC", numBins=0)
-    pr = BinaryClassificationEvaluator(rawPredictionCol="score", metricName="areaUnderPR", numBins=0)
-    assert got.auc_roc == pytest.approx(roc.evaluate(dd), abs=1e-9)
-    assert got.auc_pr == pytest.approx(pr.evaluate(dd), abs=1e-9)
+def test_areas_match_spark_evaluator_for_models_on_different_scales(spark):
+    df = spark.range(9000).select(
+        (F.rand(3) < 0.3).cast("int").alias("label"), F.rand(4).alias("noise"), F.explode(F.array(F.lit(1), F.lit(1000), F.lit(None))).alias("model"))
+    # A model without a name is one, too.
+    df = df.withColumn("score", F.round(F.col("noise") + F.col("label") * 0.4, 3) * F.coalesce("model", F.lit(-1))).cache()
+    got = {r.model: r for r in metrics.area_under_curves(df, by=["model"]).collect()}
+    assert len(got) == 3
+    for model, row in got.items():
+        one = df.where(F.col("model").eqNullSafe(model)).withColumn("label", F.col("label").cast("double"))
+        for name, area in (("areaUnderROC", row.auc_roc), ("areaUnderPR", row.auc_pr)):
+            assert area == pytest.approx(BinaryClassificationEvaluator(
+                rawPredictionCol="score", metricName=name, numBins=0).evaluate(one), abs=1e-9)
 
 
 def test_areas_are_null_without_both_classes(spark):

@@ -32,7 +32,7 @@ def test_lift(spark, sf001, tmp_path):
     assert start == len(tested)
 
 
-def test_numbers_in_the_whole_order(spark, tmp_path):
-    rows = ranking.numbered(spark.range(5000).select(((F.col("id") * 37) % 5000).alias("v")).repartition(7), [F.desc("v")], str(tmp_path / "rows"))
+def test_numbers_in_the_whole_order(spark):
+    rows = ranking.numbered(spark.range(5000).select(((F.col("id") * 37) % 5000).alias("v")).repartition(7), [F.desc("v")])
     assert {(r.nth, r.v) for r in rows.collect()} == {(k + 1, 4999 - k) for k in range(5000)}
-    assert ranking.numbered(spark.range(0), [F.col("id")], str(tmp_path / "none")).count() == 0
+    assert ranking.numbered(spark.range(0), [F.col("id")]).count() == 0
