@@ -91,6 +91,18 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, location:
     return name
 
 
+def bucketed_table(df: DataFrame, name: str, by: str, buckets: int, location: str) -> str:
+    """Write ``df`` as table ``name`` in ``buckets`` sorted by ``by``.
+
+    Jobs that group or join the table by that column find its rows together and
+    need no shuffle.  A key stays in one bucket, so choose enough of them that each
+    fits a task, and another column where single keys are very large.
+    """
+    (df.repartition(buckets, by).write.bucketBy(buckets, by).sortBy(by)
+     .option("path", location).format("parquet").saveAsTable(name))
+    return name
+
+
 def load_table(df: DataFrame, name: str, overwrite_partitions: bool = False) -> None:
     """Append ``df`` to table ``name`` by column position of the declared schema,
     or, with ``overwrite_partitions``, replace exactly the partitions that

@@ -20,14 +20,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from batchcraft.functions.codes import PURCHASE
 from batchcraft.session import new_work_path
-from batchcraft.sources.batches import BatchStore
+from batchcraft.sources.batches import BATCH, BatchStore
 from batchcraft.sources.tables import USER_LOG, table_path
 
 
@@ -120,6 +121,55 @@ def read_sales_by_province_item(spark: SparkSession, table: str) -> DataFrame:
     return _province_items(spark, table).current()
 
 
+# Revisions of the daily sales, and next to them the buyers that they have counted.
+REVISIONS = T.StructType([T.StructField(*f) for f in (
+    ("month", T.IntegerType()), ("day", T.IntegerType()), ("arrived", T.DateType()), ("added", T.LongType()),
+    ("purchases", T.LongType()), ("buyers", T.LongType()), ("user_id", T.LongType()), ("kind", T.StringType()))])
+SALE_DAY = ["month", "day"]
+
+
+def sales_revisions(spark: SparkSession, source: str, table: str, checkpoint: str,
+                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, once: bool = True) -> StreamingQuery:
+    """Record how the sales of each day change with every date on which log rows arrive.
+
+    Files must come in the order of their arrival dates.  Each micro-batch adds its
+    revisions and newly seen buyers to ``table`` as one batch and leaves earlier
+    ones as they are.  A batch that is repeated after a stop builds on those before
+    it, so nothing is lost or counted twice.
+    """
+    store = BatchStore(spark, table, REVISIONS, partition_by=["kind"])
+
+    def revise(rows: DataFrame, number: int) -> None:
+        sales = (rows.where((F.col("action") == PURCHASE) & F.col("month").isNotNull() & F.col("day").isNotNull())
+                 .groupBy(*SALE_DAY, "user_id", F.to_date("logged_at").alias("arrived")).agg(F.count("*").alias("n"))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        earlier = store.read().where(F.col(BATCH) < number)
+        known = earlier.where("kind = 'buyer'").select(*SALE_DAY, "user_id")
+        totals = earlier.where("kind = 'revision'").groupBy(*SALE_DAY).agg(
+            F.max("purchases").alias("purchases_before"), F.max("buyers").alias("buyers_before"))
+        buyers = sales.groupBy(*SALE_DAY, "user_id").agg(F.min("arrived").alias("arrived")).join(known, [*SALE_DAY, "user_id"], "left_anti")
+        new = buyers.groupBy(*SALE_DAY, "arrived").agg(F.count("*").alias("new_buyers"))
+        upto = Window.partitionBy(*SALE_DAY).orderBy("arrived")
+        so_far = lambda before, n: (F.coalesce(before, F.lit(0)) + F.sum(F.coalesce(n, F.lit(0))).over(upto)).alias(before.removesuffix("_before"))
+        revisions = (sales.groupBy(*SALE_DAY, "arrived").agg(F.sum("n").alias("added"))
+                     .join(new, [*SALE_DAY, "arrived"], "left").join(totals, SALE_DAY, "left")
+                     .select(*SALE_DAY, "arrived", "added", so_far("purchases_before", "added"), so_far("buyers_before", "new_buyers"),
+                             F.lit("revision").alias("kind")))
+        try:
+            store.write(revisions.unionByName(buyers.drop("arrived").withColumn("kind", F.lit("buyer")), True), number)
+        finally:
+            sales.unpersist()
+
+    logged = read_log_stream(spark, source, max_files_per_trigger)
+    return _run(logged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(revise), once)
+
+
+def read_sales_revisions(spark: SparkSession, table: str) -> DataFrame:
+    """One row per day of sale and arrival date with sales: rows added, and purchases and buyers so far."""
+    rows = BatchStore(spark, table, REVISIONS, partition_by=["kind"]).read()
+    return rows.where("kind = 'revision'").select(*SALE_DAY, "arrived", "added", "purchases", "buyers")
+
+
 # ---------------------------------------------------------------- jobs
 
 def _paths(spark: SparkSession, job: str, target: str | None) -> tuple[str, str]:
@@ -149,6 +199,13 @@ def stream_sales_by_province_item(spark: SparkSession, data_dir: str, target: st
     return read_sales_by_province_item(spark, table)
 
 
+def daily_sales_revisions(spark: SparkSession, folder: str, target: str | None = None, max_files_per_trigger: int | None = 50) -> DataFrame:
+    """How each day's sales figures were revised as the log files of ``folder`` arrived."""
+    table, checkpoint = _paths(spark, "daily_sales_revisions", target)
+    sales_revisions(spark, folder, table, checkpoint, max_files_per_trigger)
+    return read_sales_revisions(spark, table)
+
+
 STREAM_LOG_INGEST_SQL = "SELECT * FROM user_log"
 
 STREAM_PURCHASES_BY_DAY_SQL = """
