@@ -22,72 +22,139 @@ from pyspark.sql import functions as F
 from batchcraft.llm.components import saved
 from batchcraft.llm.slices import by_text_size
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+_BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 TOP_TERMS = 200
 _TEXT_BYTES = 1 << 24
 
 
-def count_chunks(documents: DataFrame) -> DataFrame:
-    """What stands between ASCII white space, counted: ``chunk, lang, source, n, document``.
+def number_sources(documents: DataFrame) -> DataFrame:
+    """``lang, source, lang_no, source_no``: all sources of all languages, with small numbers; NULL counts as empty text."""
+    found = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
+    # A row per source fits one task.
+    number = F.dense_rank().over(Window.orderBy("lang", "source"))
+    return found.withColumns({"lang_no": F.dense_rank().over(Window.orderBy("lang")), "source_no": number})
 
-    A chunk has one row per document, with its occurrences ``n`` there.  Where three
-    or more documents in a part of the table hold it, they have one row in common
-    without a number for ``document``.
+
+def count_chunks(documents: DataFrame, sources: DataFrame) -> DataFrame:
+    """What stands between ASCII white space, counted: ``chunk, uses``.
+
+    A chunk has several rows, one per part of the table at least.  ``uses`` packs
+    records (see ``_USE``) with its occurrences in each document.  Where three or
+    more documents of a language hold it, there is one record for each source,
+    without a document's number.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Partition and position number the documents: a repeated task gives the same numbers again.
         seen = TaskContext.get().partitionId() << 40
         for part in by_text_size(batches, _TEXT_BYTES):
-            lang, source = (part.column(c).dictionary_encode().indices.to_numpy().astype(np.int64) for c in ("lang", "source"))
-            _, example, group = np.unique(lang * part.num_rows + source, return_index=True, return_inverse=True)
+            lang, source = (part.column(c).to_numpy() for c in ("lang_no", "source_no"))
             chunks = pc.ascii_split_whitespace(part.column("text").cast(pa.large_string()))
             document = pc.list_parent_indices(chunks).to_numpy()
             chunks = pc.list_flatten(chunks).dictionary_encode()
             code, chunks = chunks.indices.to_numpy(), chunks.dictionary
             filled = pc.not_equal(chunks, "").to_numpy(zero_copy_only=False)[code]
-            document, code = document[filled], code[filled].astype(np.int64)
-            # First the occurrences per document, then their sum per chunk and group.
-            found, times = np.unique((code * len(example) + group[document]) * part.num_rows + document, return_counts=True)
-            use, document = found // part.num_rows, seen + found % part.num_rows
-            starts = np.flatnonzero(np.diff(use, prepend=-1))
-            many = np.repeat(np.diff(starts, append=len(use)) >= 3, np.diff(starts, append=len(use)))
-            starts = np.flatnonzero(~many | (np.diff(use, prepend=-1) > 0))
-            chunk, one = use[starts] // len(example), pa.array(example[use[starts] % len(example)])
+            found, times = np.unique(code[filled].astype(np.int64) * part.num_rows + document[filled], return_counts=True)
+            code, document = found // part.num_rows, found % part.num_rows
+            uses = np.zeros(len(found), _USE)
+            uses["lang"], uses["source"], uses["n"], uses["document"] = lang[document], source[document], times, seen + document
+            code, uses = _merged(code, uses)
+            starts = _starts(code)
             yield pa.RecordBatch.from_arrays([
-                chunks.take(pa.array(chunk)).cast(pa.string()), part.column("lang").take(one), part.column("source").take(one),
-                pa.array(np.add.reduceat(times, starts) if len(starts) else times), pa.array(document[starts], mask=many[starts]),
-            ], names=["chunk", "lang", "source", "n", "document"])
+                chunks.take(pa.array(code[starts])).cast(pa.string()), _packed(uses, starts)], names=["chunk", "uses"])
             seen += part.num_rows
 
-    texts = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    return texts.mapInArrow(count, "chunk string, lang string, source string, n long, document long")
+    texts = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source"))).join(sources, ["lang", "source"])
+    return texts.select("text", "lang_no", "source_no").mapInArrow(count, "chunk string, uses binary")
+
+
+_USE = np.dtype([("lang", "<i4"), ("source", "<i4"), ("n", "<i8"), ("document", "<i8")])
+
+
+def _packed(uses: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary value for the records from each start to the next."""
+    ends = np.append(starts, len(uses)).astype(np.int32) * _USE.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(uses.tobytes())])
+
 
+def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All records, and the row of each."""
+    uses = np.frombuffer(b"".join(column.to_pylist()), _USE)
+    return uses, np.repeat(np.arange(len(column)), pc.binary_length(column).to_numpy() // _USE.itemsize)
 
-def count_terms(documents: DataFrame) -> DataFrame:
-    """``lang, term, source, n``: occurrences of the terms that at least three documents of a language have.
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows sorted by ``key`` in tables that never part equal ones."""
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held else table
+            last = pc.index(table.column(key), table.column(key)[-1]).as_py()
+            if last:
+                yield table.slice(0, last)
+            held = table.slice(last)
+    if held:
+        yield held
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins."""
+    return np.flatnonzero(np.any([np.diff(c, prepend=c[:1] - 1) != 0 for c in columns], axis=0))
+
+
+def _merged(row: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Records added up per row, source and document, sorted by row and source.
+
+    Where a row has three documents of a language, their numbers go.
+    """
+    for last in (False, True):
+        order = np.lexsort((uses["document"], uses["source"], row))
+        row, uses = row[order], uses[order]
+        starts = _starts(row, uses["source"], uses["document"])
+        n = np.add.reduceat(uses["n"], starts) if len(starts) else uses["n"]
+        row, uses = row[starts], uses[starts]
+        uses["n"] = n
+        if not last:
+            # Sources are numbered language by language.
+            starts = _starts(row, uses["lang"])
+            documents = np.add.reduceat(np.where(uses["document"] < 0, 3, 1), starts) if len(starts) else starts
+            uses["document"][np.repeat(documents >= 3, np.diff(starts, append=len(uses)))] = -1
+    return row, uses
+
+
+def cut_chunks(chunks: DataFrame) -> DataFrame:
+    """``term, uses``: every distinct chunk cut into its terms once, each with all uses of the chunk.
 
     Terms are runs of letters and non-ASCII characters, with A-Z in lower case.
     """
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    # All rows of a chunk meet in one partition, so it is cut once, and its groups need no further shuffle.
-    merged = (count_chunks(documents).repartition("chunk").groupBy("chunk", "lang", "source")
-              .agg(F.sum("n").alias("n"), F.count("*").alias("rows"), F.count("document").alias("known"),
-                   F.min("document").alias("first"), F.max("document").alias("last")))
-    # As before: a row for each of one or two documents, a row without a number for more.
-    row = lambda n, document: F.struct(n.alias("n"), document.cast("long").alias("document"))
-    n, first, last = F.col("n"), F.col("first"), F.col("last")
-    rows = (F.when((F.col("rows") > 2) | (F.col("known") < F.col("rows")), F.array(row(n, F.lit(None))))
-            .when(F.col("rows") == 2, F.array(row(n, first), row(F.lit(0).cast("long"), last))).otherwise(F.array(row(n, first))))
-    terms = (merged.select("chunk", "lang", "source", F.inline(rows))
-             .groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "document")).alias("uses"))
-             .select("uses", F.explode(F.regexp_extract_all(F.translate("chunk", upper, lower), F.lit(TERM), F.lit(0))).alias("term"))
-             .select("term", F.inline("uses")))
-    # Several chunks of one document can hold a term, so numbers are compared where no chunk settles the matter.
-    return (terms.repartition("lang", "term").groupBy("lang", "term")
-            .agg(F.collect_list(F.struct("source", "n")).alias("uses"), (F.count("*") > F.count("document")).alias("many"),
-                 F.size(F.collect_set("document")).alias("few"))
-            .where("many or few >= 3").select("lang", "term", F.inline("uses"))
-            .groupBy("lang", "term", "source").agg(F.sum("n").alias("n")))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, "chunk"):
+            names = table.column("chunk").combine_chunks().dictionary_encode()
+            uses, row = _unpacked(table.column("uses"))
+            row, uses = _merged(names.indices.to_numpy().astype(np.int64)[row], uses)
+            packed = _packed(uses, _starts(row))
+            terms = pc.split_pattern_regex(pc.ascii_lower(names.dictionary), _BETWEEN_TERMS)
+            chunk, terms = pc.list_parent_indices(terms), pc.list_flatten(terms)
+            filled = pc.not_equal(terms, "")
+            yield pa.RecordBatch.from_arrays([terms.filter(filled), packed.take(chunk.filter(filled))], names=["term", "uses"])
+
+    return chunks.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(cut, "term string, uses binary")
+
+
+def count_terms(documents: DataFrame, sources: DataFrame) -> DataFrame:
+    """``lang, term, source, n``: occurrences of the terms that at least three documents of a language have."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, "term"):
+            names = table.column("term").combine_chunks().dictionary_encode()
+            uses, row = _unpacked(table.column("uses"))
+            row, uses = _merged(names.indices.to_numpy().astype(np.int64)[row], uses)
+            # Without numbers: in three documents or more.
+            row, uses = row[uses["document"] < 0], uses[uses["document"] < 0]
+            yield pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(row)), pa.array(uses["source"].astype(np.int32)), pa.array(uses["n"])],
+                                             names=["term", "source_no", "n"])
+
+    terms = cut_chunks(count_chunks(documents, sources)).repartition("term").sortWithinPartitions("term")
+    return terms.mapInArrow(add_up, "term string, source_no int, n long").join(sources, "source_no").select("lang", "term", "source", "n")
 
 
 def _share(n: Column, total: Column) -> Column:
@@ -117,12 +184,12 @@ def compare_sources(documents: DataFrame, top_terms: int = TOP_TERMS) -> DataFra
     as empty text, and repeated rows as documents of their own.  Other columns
     don't matter.
     """
-    uses = saved(count_terms(documents), "terms")
+    names = saved(number_sources(documents), "source_names")
+    uses = saved(count_terms(documents, names), "terms")
     terms = uses.groupBy("lang", "term").agg(F.sum("n").alias("n"))
     # One row per source: small tables from here on, unless stated otherwise.
     sources = saved(
-        documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
-        .join(terms.groupBy("lang").agg(F.count("*").alias("n_terms")), "lang", "left")
+        names.select("lang", "source").join(terms.groupBy("lang").agg(F.count("*").alias("n_terms")), "lang", "left")
         .join(uses.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
         .fillna(0, ["n_terms", "total"]).withColumn("total", F.col("total") + F.col("n_terms"))
         .withColumn("unused", _share(F.lit(0), F.greatest("total", F.lit(1)))), "sources")
