@@ -16,7 +16,7 @@ import inspect
 from batchcraft.session import build_session
 
 PLAN_MODULES = ("shopping", "log_store", "relations", "texts", "matrices", "student_cells",
-                "kmeans", "repeat_buyers", "buyer_behaviour")
+                "kmeans", "repeat_buyers", "buyer_behaviour", "activity", "recommendations", "log_study")
 
 
 def jobs() -> dict:
@@ -28,7 +28,7 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == mod.__name__ and not name.startswith("_")
-                    and params[:2] == ["spark", "data_dir"]):
+                    and params[:2] in (["spark", "data_dir"], ["spark", "folder"])):
                 found[name] = fn
     return found
 

@@ -9,7 +9,7 @@ from batchcraft.streaming import log_stream
 
 
 def test_reports_per_user_need_no_shuffle(spark, sf0001, tmp_path):
-    table = spark.table(log_store.store_log_by_user(spark, sf0001, f"file://{tmp_path}/log", buckets=4))
+    table = log_store.store_log_by_user(spark, sf0001, f"file://{tmp_path}/log", buckets=4)
     settled = resolve_attribute(table, "user_id", "gender")
     assert "Exchange" not in settled._jdf.queryExecution().executedPlan().toString()
     want = shopping.resolve_user_gender(spark, sf0001)
