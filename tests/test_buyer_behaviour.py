@@ -46,6 +46,7 @@ FILES = {
     "b c+%20é.csv": [GOOD] * 50,
     "_late.csv": ["", GOOD],
     ".dot.csv": [GOOD],
+    "shown-name-a.csv": [GOOD],
 }
 
 
