@@ -4,9 +4,8 @@ A text's paragraphs are hashed, and every hash is added to three cells of a
 small table (an invertible Bloom lookup table).  Two such tables subtract cell
 by cell, which leaves only the paragraphs that differ.  A cell that holds a
 single one gives its hash away; taking it out of its other cells frees more.
-If cells remain that nothing frees, the difference was too large for the
-table, and larger ones are tried: the hashes are dealt into more blocks of
-cells until everything comes out.
+The table is as large as the estimated difference needs.  If cells remain that
+nothing frees, a table twice as large is tried.
 
 All of it runs in DataFrame expressions.
 """
@@ -14,27 +13,32 @@ All of it runs in DataFrame expressions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchcraft.llm.components import saved
+from batchcraft.session import new_table_name, new_work_path
+from batchcraft.sources.sinks import bucketed_table
 
 PIECE_CHARS = 40
-_ROW = 16
-_CELLS = 3 * _ROW
-_PASSES = 5
-_BLOCK_DIGESTS = 18
+# A longer paragraph is cut after a word that ends in a vowel, so that cuts
+# fall in the same places again after an insertion.
+_PIECE = r"[^\n]{24,%d}?[aeiou] |[^\n]{1,%d}" % (PIECE_CHARS - 2, PIECE_CHARS)
+_WRITTEN_WIDTH = 16
+_ROUNDS = 8
+_SAMPLE = 32
 
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs, which end at line breaks.
 
-    Longer paragraphs count in pieces of ``PIECE_CHARS``, short enough that small
-    texts have several.  The last 16 bits of a
-    digest are a checksum of the others.  NULL and empty texts have none.
+    Longer paragraphs count in pieces of at most ``PIECE_CHARS``, short enough that
+    small texts have several.  The last 16 bits of a digest are a checksum of the
+    others.  NULL and empty texts have none.
     """
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\n]{1,%d}" % PIECE_CHARS), F.lit(0))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PIECE), F.lit(0))
     return F.array_distinct(F.transform(pieces, lambda p: _let(
         F.shiftleft(F.xxhash64(p), 16), lambda h: h.bitwiseOR(_checksum(h)))))
 
@@ -48,127 +52,122 @@ def _checksum(digest: Column) -> Column:
     return F.xxhash64(F.shiftright(digest, 16)).bitwiseAND(F.lit(0xFFFF))
 
 
-def _place(digest: Column, attempt: int) -> Column:
-    """One hash whose bits give the three cells (4 bits each) and the block (the rest)."""
-    return F.xxhash64(digest, F.lit(attempt))
+def _cells(digest: Column, width: Column, attempt: int) -> list[Column]:
+    """A digest's three cells in a table of three times ``width`` cells."""
+    return [F.pmod(F.xxhash64(digest, F.lit(3 * attempt + k)), width) * 3 + k for k in range(3)]
 
 
-def _cell(place: Column, k: int) -> Column:
-    return (F.shiftright(place, 4 * k).bitwiseAND(F.lit(_ROW - 1)) + k * _ROW).cast("int")
-
-
-def _peel(cells: Column, attempt: int) -> Column:
-    """Digests recovered from subtracted cells (n, x): their number, or NULL if cells remain."""
-    def single(cell: Column) -> Column:
-        return (F.abs(cell["n"]) == 1) & (_checksum(cell["x"]) == cell["x"].bitwiseAND(F.lit(0xFFFF)))
-
-    def visit(state: Column, step: Column) -> Column:
-        cell = state["cells"][step]
-
-        def taken(one: Column) -> Column:
-            # Three cells change, one in each row; those between them are copied as they are.
-            cells, parts, start = state["cells"], [], F.lit(0)
-            for k in ("a", "b", "c"):
-                cell = cells[one[k]]
-                parts += [F.slice(cells, start + 1, one[k] - start), F.array(F.struct(
-                    (cell["n"] - one["n"]).alias("n"), cell["x"].bitwiseXOR(one["x"]).alias("x")))]
-                start = one[k] + 1
-            rest = F.slice(cells, start + 1, _CELLS - start)
-            return F.struct(F.concat(*parts, rest).alias("cells"), (state["found"] + 1).alias("found"))
-
-        place = _place(cell["x"], attempt)
-        return F.when(single(cell), _let(F.struct(
-            cell["n"].alias("n"), cell["x"].alias("x"), _cell(place, 0).alias("a"), _cell(place, 1).alias("b"),
-            _cell(place, 2).alias("c")), taken)).otherwise(state)
-
-    def sweep(state: Column, _: Column) -> Column:
-        # Where no cell holds a single digest, nothing more comes out.
-        return F.when(F.exists(state["cells"], single), F.aggregate(
-            F.sequence(F.lit(0), F.lit(_CELLS - 1)), state, visit)).otherwise(state)
-
-    # With every field nullable, as they are after a step, Spark need not convert the state each time.
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found")).cast("struct<cells:array<struct<n:int,x:bigint>>,found:int>")
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(_PASSES)), start, sweep,
-        lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["x"] != 0)), s["found"]))
-
-
-def _sketches(pairs: DataFrame, keys: list[str], attempt: int) -> DataFrame:
-    """``keys, block, cells``: cells of both versions (n1, x1, n2, x2), in order.
-
-    ``pairs`` lies partitioned by ``keys``, so these groups need no shuffle.
-    """
-    def of_side(column: str, side: int) -> Column:
-        return F.transform(column, lambda d: F.struct(F.lit(side).alias("side"), d.alias("digest")))
-
-    sided = F.concat(of_side("before", 1), of_side("after", 2))
-    blocks = F.lit(1) if attempt == 0 else F.ceil(
-        (F.size("before") + F.size("after") + 1) * 2 ** (attempt - 1) / _BLOCK_DIGESTS)
-    rows = (pairs.select(*keys, blocks.alias("blocks"), F.explode(sided).alias("d"))
-            .select(*keys, "blocks", "d.*", _place(F.col("d.digest"), attempt).alias("place"))
-            .select(*keys, "side", "digest", F.pmod(F.shiftrightunsigned("place", 12), "blocks").alias("block"),
-                    F.explode(F.array(*(_cell(F.col("place"), k) for k in range(3)))).alias("cell")))
-    of = lambda s: (F.sum(F.when(F.col("side") == s, 1).otherwise(0)).cast("int").alias(f"n{s}"),
+def _tables(digests: DataFrame, keys: list[str], attempt: int = 0) -> DataFrame:
+    """``keys, width, cell`` with number and sum of the digests of side 1 (n1, x1) and 2 (n2, x2) in each cell."""
+    rows = digests.select(*keys, "width", "side", "digest", F.explode(F.array(
+        *_cells(F.col("digest"), F.col("width"), attempt))).alias("cell"))
+    of = lambda s: (F.sum(F.when(F.col("side") == s, 1).otherwise(0)).alias(f"n{s}"),
                     F.bit_xor(F.when(F.col("side") == s, F.col("digest")).otherwise(F.lit(0).cast("long"))).alias(f"x{s}"))
-    filled = rows.groupBy(*keys, "block", "cell").agg(*of(1), *of(2))
-    return filled.groupBy(*keys, "block").agg(
-        F.map_from_entries(F.collect_list(F.struct("cell", F.struct("n1", "x1", "n2", "x2")))).alias("filled"))
-
-
-def _all_cells(filled: Column, cell: Callable[[Column], Column]) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(_CELLS - 1)), lambda i: _let(filled[i], cell))
+    return rows.groupBy(*keys, "width", "cell").agg(*of(1), *of(2))
 
 
-def _difference(filled: Column) -> Column:
-    number = lambda c: F.coalesce(c, F.lit(0))
-    return _all_cells(filled, lambda c: F.struct(
-        (number(c["n1"]) - number(c["n2"])).alias("n"),
-        number(c["x1"]).bitwiseXOR(number(c["x2"])).cast("long").alias("x")))
+def _recovered(digests: DataFrame, keys: list[str], attempt: int) -> DataFrame:
+    """``keys, found``: how many digests come out of the difference of both sides; NULL if cells remain.
 
+    Keys without any difference are left out.  Cell -1 counts what was found.
+    """
+    number = F.lit(0).cast("long")
+    open_cells = (F.col("n") != 0) | (F.col("x") != 0)
+    cells = _tables(digests, keys, attempt).select(
+        *keys, "width", "cell", (F.col("n1") - F.col("n2")).alias("n"), F.col("x1").bitwiseXOR(F.col("x2")).alias("x")).where(open_cells)
+    single = (F.col("cell") >= 0) & (F.abs("n") == 1) & (_checksum(F.col("x")) == F.col("x").bitwiseAND(F.lit(0xFFFF)))
+    entry = lambda cell, digest, n, x: F.struct(cell.alias("cell"), digest.alias("digest"), n.alias("n"), x.alias("x"))
+    itself = entry(F.col("cell"), F.lit(None).cast("long"), F.col("n"), F.col("x"))
+    for _ in range(_ROUNDS):
+        # A cell with a single digest takes it out of all its cells; one that several cells give away counts once.
+        taken = [entry(c, F.col("x"), -F.col("n"), F.col("x")) for c in _cells(F.col("x"), F.col("width"), attempt)]
+        counted = entry(F.lit(-1).cast("long"), F.col("x"), F.lit(1).cast("long"), number)
+        cells = (cells.select(*keys, "width", F.explode(F.when(single, F.array(itself, *taken, counted)).otherwise(F.array(itself))).alias("e"))
+                 .select(*keys, "width", "e.*")
+                 .groupBy(*keys, "width", "cell", "digest").agg(F.max("n").alias("n"), F.max("x").alias("x"))
+                 .groupBy(*keys, "width", "cell").agg(F.sum("n").alias("n"), F.bit_xor("x").alias("x")).where(open_cells))
+    return cells.groupBy(*keys).agg(F.when(F.max("cell") < 0, F.sum("n")).alias("found"))
+
+
+def _written(cells: Column) -> Column:
+    """Cells as text, in order: their digests' sum (hex) and number; empty cells are left blank."""
+    filled = F.map_from_entries(cells)
+    return F.array_join(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(3 * _WRITTEN_WIDTH - 1).cast("long")), lambda i: F.coalesce(
+        filled[i], F.lit(""))), ".")
+
+
+def _width(a: Column, b: Column) -> Column:
+    """Table width for the difference of two sorted sets, estimated from the smallest digests of their union."""
+    low = lambda c: F.slice(c, 1, _SAMPLE)
+    union = F.slice(F.sort_array(F.array_union(low(a), low(b))), 1, _SAMPLE)
+    shared = F.size(F.array_intersect(F.array_intersect(union, low(a)), low(b)))
+    return _let(shared / F.greatest(F.size(union), F.lit(1)), lambda j: F.floor(
+        (1 - j) / (1 + j) * (F.size(a) + F.size(b)) * 2 / 3) + 8)
+
+
+def _sided(column: str, side: int) -> Column:
+    return F.transform(column, lambda d: F.struct(F.lit(side).alias("side"), d.alias("digest")))
+
+
+def _differences(table: DataFrame, version: str) -> DataFrame:
+    """``row, n_differing`` for rows whose ``text`` and ``version`` differ: how many digests only one of them has."""
+    def digests(rows: DataFrame) -> DataFrame:
+        return rows.select("bucket", "row", "width", F.explode(F.concat(_sided("text", 1), _sided(version, 2))).alias("d")).select(
+            "bucket", "row", "width", "d.*")
+
+    waiting = table.select("bucket", "row", F.col(f"{version}_width").alias("width"), "text", version)
+    solved, attempt = [], 0
+    while True:
+        tried = saved(_recovered(digests(waiting), ["bucket", "row"], attempt), "peeled")
+        solved.append(tried.where("found is not null").select("row", F.col("found").alias("n_differing")))
+        failed = tried.where("found is null").select("row")
+        if failed.isEmpty():
+            return reduce(DataFrame.union, solved)
+        waiting = saved(waiting.join(failed, "row").withColumn("width", F.col("width") * 2), "waiting").repartition("bucket", "row")
+        attempt += 1
 
-def _written(filled: Column, side: int) -> Column:
-    """One version's cells as text: digests in cell (hex), and their number."""
-    return F.array_join(_all_cells(filled, lambda c: F.coalesce(
-        F.when(c[f"n{side}"] > 0, F.concat(F.lower(F.hex(c[f"x{side}"])), F.lit("*"), c[f"n{side}"].cast("string"))),
-        F.lit(""))), ".")
 
+def compare_versions(texts: DataFrame, versions: list[str], printed: list[str], bucket: str, buckets: int) -> DataFrame:
+    """How alike the column ``text`` is to each of the text columns ``versions``, by their sketches.
 
-def compare_versions(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """Fingerprints of two versions, and how alike they are.
+    Returns the other columns of ``texts`` with ``fingerprint``, the sketch of
+    ``text`` as a string; ``<version>_fingerprint`` for the versions named in
+    ``printed``; and per version ``<version>_differing``, the paragraphs that
+    only one of both has, and ``<version>_likeness``, the share of paragraphs in
+    both among those in either (1 for two empty texts).  A column of ``texts``
+    that has one of these names is replaced.  NULL counts as empty.  Every row is
+    compared on its own, so ids may repeat or be missing.
 
-    ``pairs`` has unique ``keys`` and the digests ``before`` and ``after``
-    (see ``paragraph_digests``).  It is read several times, so save it first if
-    it is costly to make.  Returns ``keys, fingerprint_before,
-    fingerprint_after, n_differing, likeness``.  ``likeness`` is the share of
-    paragraphs in both versions among those in either, 1 for two empty texts.
+    ``bucket`` is a column that deals the rows evenly over ``buckets`` tasks.  If
+    ``texts`` is already partitioned by it in that number, texts and digests stay
+    where they are.
     """
-    pairs = pairs.select(*keys, "before", "after")
-    n_before, n_after = F.size("before"), F.size("after")
-    waiting, solved, attempt, prints = pairs, [], 0, None
-    while True:
-        sketches = _sketches(waiting.repartition(*keys), keys, attempt)
-        peeled = _let(_difference(F.col("filled")), lambda cells: _peel(cells, attempt)).alias("found")
-        if attempt == 0:
-            prints = saved(sketches.select(*keys, _written(F.col("filled"), 1).alias("fingerprint_before"),
-                                           _written(F.col("filled"), 2).alias("fingerprint_after"), peeled), "sketches")
-            results = prints.select(*keys, F.col("found").alias("n_differing"))
-        else:
-            results = saved(sketches.select(*keys, peeled).groupBy(*keys).agg(
-                F.when(F.count("*") == F.count("found"), F.sum("found")).cast("int").alias("n_differing")), "sketches")
-        solved.append(results.where("n_differing is not null"))
-        failed = results.where("n_differing is null").select(*keys)
-        if failed.isEmpty():
-            break
-        # Only the pairs still open are shuffled by later attempts.
-        waiting = saved(waiting.join(failed, keys), "waiting")
-        attempt += 1
-    found = solved[0]
-    for more in solved[1:]:
-        found = found.union(more)
-    d = F.coalesce("n_differing", F.lit(0))
-    both = n_before + n_after
-    nothing = F.lit("." * (_CELLS - 1))
-    return (pairs.select(*keys, both.alias("both")).join(prints.drop("found"), keys, "left").join(found, keys, "left")
-            .select(*keys, F.coalesce("fingerprint_before", nothing).alias("fingerprint_before"),
-                    F.coalesce("fingerprint_after", nothing).alias("fingerprint_after"), d.alias("n_differing"),
-                    F.when(F.col("both") + d == 0, 1.0).otherwise((F.col("both") - d) / (F.col("both") + d)).alias("likeness")))
+    spark = texts.sparkSession
+    new = ["fingerprint", *(f"{v}_fingerprint" for v in printed), *(f"{v}_{x}" for v in versions for x in ("differing", "likeness"))]
+    given = [c for c in texts.columns if c not in {"text", *versions, *new}]
+    digests = texts.select(
+        F.struct(*given).alias("given"), F.col(bucket).alias("bucket"), F.monotonically_increasing_id().alias("row"),
+        *(F.sort_array(paragraph_digests(F.col(c))).alias(c) for c in ("text", *versions)))
+    sized = digests.select("*", *(_width(F.col("text"), F.col(v)).alias(f"{v}_width") for v in versions))
+    table = spark.table(bucketed_table(sized, new_table_name("digests"), "bucket", buckets, new_work_path(spark, "digests")))
+
+    of_text = F.concat(*(_sided(c, k) for k, c in enumerate(("text", *printed))))
+    cells = (_tables(table.select("bucket", "row", F.explode(of_text).alias("d")).select(
+        "bucket", "row", F.col("d.side").alias("of"), F.lit(1).alias("side"), "d.digest", F.lit(_WRITTEN_WIDTH).alias("width")),
+        ["bucket", "row", "of"])
+        .select("bucket", "row", "of", "cell", F.concat(F.lower(F.hex("x1")), F.lit("*"), F.col("n1").cast("string")).alias("written")))
+    prints = cells.groupBy("bucket", "row").agg(*(
+        _written(F.collect_list(F.when(F.col("of") == k, F.struct("cell", "written")))).alias(name)
+        for k, name in enumerate(new[:1 + len(printed)]))).drop("bucket")
+    result = table.select("row", "given", *(F.size(c).alias(f"n_{c}") for c in ("text", *versions))).join(prints, "row", "left")
+    for version in versions:
+        result = result.join(_differences(table, version).withColumnRenamed("n_differing", f"{version}_differing"), "row", "left")
+    nothing = F.lit("." * (3 * _WRITTEN_WIDTH - 1))
+
+    def likeness(version: str) -> Column:
+        both, d = F.col("n_text") + F.col(f"n_{version}"), F.coalesce(f"{version}_differing", F.lit(0))
+        return F.when(both + d == 0, 1.0).otherwise((both - d) / (both + d))
+
+    return result.select(
+        *(F.col("given")[c].alias(c) for c in given), *(F.coalesce(c, nothing).alias(c) for c in new[:1 + len(printed)]),
+        *(c for v in versions for c in (F.coalesce(f"{v}_differing", F.lit(0)).alias(f"{v}_differing"), likeness(v).alias(f"{v}_likeness"))))

@@ -113,23 +113,27 @@ def test_tokens_and_packing(documents, texts, nothing):
 
 def test_paragraph_sketches(spark, nothing):
     rows = [(n, "\n".join(map(str, range(n))), "\n".join(map(str, range(k, n + k)))) for n, k in
-            ((0, 0), (1, 0), (2, 1), (30, 1), (200, 3), (201, 201))]
-    pairs = spark.createDataFrame(rows, "id long, a string, b string").select(
-        "id", fingerprints.paragraph_digests(F.col("a")).alias("before"), fingerprints.paragraph_digests(F.col("b")).alias("after"))
-    for row in fingerprints.compare_versions(pairs, ["id"]).collect():
-        a, b = next((set(a.split()), set(b.split())) for n, a, b in rows if n == row.id)
-        assert row.n_differing == len(a ^ b)
-        assert row.likeness == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
-        assert (row.fingerprint_before == row.fingerprint_after) == (a == b)
-
-
-@pytest.mark.parametrize("length", [100, 300, 397])
-def test_short_texts_resemble_their_edited_versions(spark, length):
-    # Made-up text in one line, of which the second half is replaced.
-    text = "".join(np.random.default_rng(length).choice(list("abcdefgh "), length))
-    pairs = spark.createDataFrame([(1, text, text[:length // 2] + "z" * (length // 2))], "id long, a string, b string").select(
-        "id", fingerprints.paragraph_digests(F.col("a")).alias("before"), fingerprints.paragraph_digests(F.col("b")).alias("after"))
-    assert fingerprints.compare_versions(pairs, ["id"]).first().likeness >= 0.2
+            ((0, 0), (1, 0), (2, 1), (30, 1), (200, 3), (201, 201), (3000, 2900))]
+    # Repeated and missing ids, a NULL text, and a column named like a result.
+    rows = [*rows, rows[3], (None, "a\nb", "b\nc"), (None, None, "b")]
+    texts = spark.createDataFrame([(*r, "old", k) for k, r in enumerate(rows)],
+                                  "id long, text string, other string, fingerprint string, place long")
+    got = {r.place: r for r in fingerprints.compare_versions(texts, ["other"], ["other"], "place", 3).collect()}
+    assert len(got) == len(rows)
+    for k, (i, text, other) in enumerate(rows):
+        a, b = set((text or "").split()), set(other.split())
+        assert (got[k].id, got[k].other_differing) == (i, len(a ^ b))
+        assert got[k].other_likeness == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
+        assert (got[k].fingerprint == got[k].other_fingerprint) == (a == b)
+    assert got[3].fingerprint == got[7].fingerprint
+    assert fingerprints.compare_versions(texts.limit(0), ["other"], [], "place", 3).count() == 0
+
+
+def test_short_texts_resemble_their_edited_versions(spark):
+    # Made-up texts in one line, of which the second half is replaced.
+    made = [(n, "".join(np.random.default_rng(n).choice(list("abcdefgh "), n))) for n in (100, 300, 397)]
+    texts = spark.createDataFrame([(n, t, t[:n // 2] + "z" * (n // 2)) for n, t in made], "id long, text string, other string")
+    assert all(r.other_likeness >= 0.2 for r in fingerprints.compare_versions(texts, ["other"], [], "id", 2).collect())
 
 
 def test_archives_round_trip(spark, tmp_path):
