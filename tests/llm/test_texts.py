@@ -243,3 +243,27 @@ def test_pipeline_keeps_one_row_of_repeated_and_missing_ids(spark, sf001):
     # A passage that two documents without ids share goes from both.
     shared = docs.limit(0).union(spark.createDataFrame([(None, a + b, "en", "made", 1), (None, c + b, "en", "made", 1)], docs.schema))
     assert {r.text for r in corpus_pipeline.cut_repeated_passages(spark, shared, sf001).collect()} == {a, c}
+
+
+def test_each_part_gets_the_counts_of_its_contexts_packed(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "PART_BYTES", 20_000)
+    # Made-up texts of few letters, so that their parts share most contexts.
+    random = np.random.default_rng(3)
+    texts = {i: "".join(random.choice(list("abcde "), 2000)) for i in range(100)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    counts = scoring.count_corpus(documents).cache()
+    parts, groups = scoring._groups(documents)
+    assert parts > 5 and groups > 1
+    dealt = documents.withColumn("part", F.col("doc_id") % parts)
+    rows = scoring._counts_of_parts(dealt, counts, groups).collect()
+    known = {r.key: r.n for r in counts.where("kind = 'byte'").collect()}
+    for part in range(parts):
+        got = {}
+        for r in rows:
+            if r.part == part:
+                got |= dict(zip(scoring._unpacked_keys(r.keys).tolist(), scoring._unpacked(r.n).tolist(), strict=True))
+        data = [bytes(8) + t.encode() + b"\xff" for i, t in texts.items() if i % parts == part]
+        contexts = {back << 40 | int.from_bytes(d[k - back:k]) for d in data for back in scoring.ORDERS for k in range(8, len(d))}
+        assert got == {key: n for key, n in known.items() if key >> 8 in contexts}
+    # A few bytes each, not a row each.
+    assert len(rows) < 1000 and sum(len(r.keys) + len(r.n) for r in rows) < 6 * parts * len(known)
