@@ -62,6 +62,20 @@ def segment_buyers(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
                          clustering.nearest(centres)["cluster_id"].alias("segment"))
 
 
+def visits_to_merchants(log: DataFrame) -> DataFrame:
+    """What each user did at each merchant, one row for both.
+
+    Two distinct counts would copy and shuffle every row several times.  So rows
+    are dealt by user and merchant once, and each of these pairs keeps its few items
+    and days as sets.
+    """
+    bought, viewed = F.count_if(F.col("action") == PURCHASE), F.count_if(F.col("action") == VIEW)
+    date = F.when(F.col("month").isNotNull() & F.col("day").isNotNull(), F.struct("month", "day"))
+    return log.select(*KEY, "item_id", "month", "day", "action").repartition(*KEY).groupBy(*KEY).agg(
+        viewed.alias("views"), bought.alias("purchases"), (F.count("*") - viewed - bought).alias("other_actions"),
+        F.size(F.collect_set("item_id")).alias("items"), F.size(F.collect_set(date)).alias("active_days"))
+
+
 def repeat_buyer_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeat-buyer pair with what the user did at the merchant, and overall.
 
@@ -69,11 +83,7 @@ def repeat_buyer_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     users and merchants come from those rows.
     """
     path = new_work_path(spark, "visits")
-    bought, viewed = F.count_if(F.col("action") == PURCHASE), F.count_if(F.col("action") == VIEW)
-    (read_table(spark, data_dir, "user_log").groupBy(*KEY).agg(
-        viewed.alias("views"), bought.alias("purchases"), (F.count("*") - viewed - bought).alias("other_actions"),
-        F.count_distinct("item_id").alias("items"), F.count_distinct("month", "day").alias("active_days"))
-     .write.parquet(path))
+    visits_to_merchants(read_table(spark, data_dir, "user_log")).write.parquet(path)
     visits = spark.read.parquet(path)
     users = visits.groupBy("user_id").agg(F.sum("purchases").alias("user_purchases"))
     merchants = visits.groupBy("merchant_id").agg(F.count_if(F.col("purchases") > 0).alias("merchant_buyers"))

@@ -76,3 +76,14 @@ def test_reports_run_on_the_cleaned_log(spark, sf0001, tmp_path):
     first = log_store.clean_user_log(spark, sf0001, once)
     again = log_store.clean_user_log(spark, once, twice)
     assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+
+
+def test_visits_shuffle_each_log_row_once(spark):
+    log = spark.createDataFrame(
+        [(1, 7, 5, 11, 11, 2), (1, 7, 5, 11, 11, 0), (1, 7, 6, 11, None, 3), (1, 7, None, None, 11, 0), (1, 8, 5, 1, 2, 0),
+         (None, 7, 5, 1, 2, 2), (None, 7, 5, 1, 3, 2)],
+        "user_id long, merchant_id long, item_id long, month int, day int, action int")
+    visits = buyer_behaviour.visits_to_merchants(log)
+    assert {tuple(r) for r in visits.collect()} == {(1, 7, 2, 1, 1, 2, 1), (1, 8, 1, 0, 0, 1, 1), (None, 7, 0, 2, 0, 1, 2)}
+    plan = visits._jdf.queryExecution().sparkPlan().toString() + visits._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and visits._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
