@@ -89,11 +89,20 @@ def _recovered(digests: DataFrame, keys: list[str], attempt: int) -> DataFrame:
     return cells.groupBy(*keys).agg(F.when(F.max("cell") < 0, F.sum("n")).alias("found"))
 
 
-def _written(cells: Column) -> Column:
-    """Cells as text, in order: their digests' sum (hex) and number; empty cells are left blank."""
-    filled = F.map_from_entries(cells)
-    return F.array_join(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(3 * _WRITTEN_WIDTH - 1).cast("long")), lambda i: F.coalesce(
-        filled[i], F.lit(""))), ".")
+def _written(digests: Column) -> Column:
+    """A text's table as text: per cell its digests' sum (hex) and number; empty cells are left blank."""
+    width = F.lit(_WRITTEN_WIDTH)
+
+    def placed(k: int) -> Column:
+        return F.transform(digests, lambda d: F.struct(F.pmod(F.xxhash64(d, F.lit(k)), width).alias("place"), d.alias("digest")))
+
+    def cell(inside: Column) -> Column:
+        total = F.aggregate(inside, F.lit(0).cast("long"), lambda x, e: x.bitwiseXOR(e["digest"]))
+        return F.when(F.size(inside) > 0, F.concat(F.lower(F.hex(total)), F.lit("*"), F.size(inside).cast("string"))).otherwise("")
+
+    return _let(F.array(*map(placed, range(3))), lambda thirds: F.array_join(F.flatten(F.transform(
+        F.sequence(F.lit(0), width - 1), lambda i: F.transform(thirds, lambda third: _let(
+            F.filter(third, lambda e: e["place"] == i), cell)))), "."))
 
 
 def _width(a: Column, b: Column) -> Column:
@@ -110,7 +119,7 @@ def _sided(column: str, side: int) -> Column:
 
 
 def _differences(table: DataFrame, version: str) -> DataFrame:
-    """``row, n_differing`` for rows whose ``text`` and ``version`` differ: how many digests only one of them has."""
+    """``bucket, row, n_differing`` for rows whose ``text`` and ``version`` differ: how many digests only one of them has."""
     def digests(rows: DataFrame) -> DataFrame:
         return rows.select("bucket", "row", "width", F.explode(F.concat(_sided("text", 1), _sided(version, 2))).alias("d")).select(
             "bucket", "row", "width", "d.*")
@@ -119,7 +128,7 @@ def _differences(table: DataFrame, version: str) -> DataFrame:
     solved, attempt = [], 0
     while True:
         tried = saved(_recovered(digests(waiting), ["bucket", "row"], attempt), "peeled")
-        solved.append(tried.where("found is not null").select("row", F.col("found").alias("n_differing")))
+        solved.append(tried.where("found is not null").select("bucket", "row", F.col("found").alias("n_differing")))
         failed = tried.where("found is null").select("row")
         if failed.isEmpty():
             return reduce(DataFrame.union, solved)
@@ -145,29 +154,26 @@ def compare_versions(texts: DataFrame, versions: list[str], printed: list[str],
     spark = texts.sparkSession
     new = ["fingerprint", *(f"{v}_fingerprint" for v in printed), *(f"{v}_{x}" for v in versions for x in ("differing", "likeness"))]
     given = [c for c in texts.columns if c not in {"text", *versions, *new}]
+    # Rows without a bucket share one, as a join would lose them.
+    in_bucket = F.coalesce(F.col(bucket), F.lit(0).cast(texts.schema[bucket].dataType))
     digests = texts.select(
-        F.struct(*given).alias("given"), F.col(bucket).alias("bucket"), F.monotonically_increasing_id().alias("row"),
+        F.struct(*given).alias("given"), in_bucket.alias("bucket"), F.monotonically_increasing_id().alias("row"),
         *(F.sort_array(paragraph_digests(F.col(c))).alias(c) for c in ("text", *versions)))
     sized = digests.select("*", *(_width(F.col("text"), F.col(v)).alias(f"{v}_width") for v in versions))
     table = spark.table(bucketed_table(sized, new_table_name("digests"), "bucket", buckets, new_work_path(spark, "digests")))
 
-    of_text = F.concat(*(_sided(c, k) for k, c in enumerate(("text", *printed))))
-    cells = (_tables(table.select("bucket", "row", F.explode(of_text).alias("d")).select(
-        "bucket", "row", F.col("d.side").alias("of"), F.lit(1).alias("side"), "d.digest", F.lit(_WRITTEN_WIDTH).alias("width")),
-        ["bucket", "row", "of"])
-        .select("bucket", "row", "of", "cell", F.concat(F.lower(F.hex("x1")), F.lit("*"), F.col("n1").cast("string")).alias("written")))
-    prints = cells.groupBy("bucket", "row").agg(*(
-        _written(F.collect_list(F.when(F.col("of") == k, F.struct("cell", "written")))).alias(name)
-        for k, name in enumerate(new[:1 + len(printed)]))).drop("bucket")
-    result = table.select("row", "given", *(F.size(c).alias(f"n_{c}") for c in ("text", *versions))).join(prints, "row", "left")
+    # What is found out about the rows of a bucket comes to them as one map, so the table is not shuffled.
+    result = table.select("bucket", "row", "given", *(F.size(c).alias(f"n_{c}") for c in ("text", *versions)),
+                          *(_written(F.col(c)).alias(name) for c, name in zip(("text", *printed), new)))
     for version in versions:
-        result = result.join(_differences(table, version).withColumnRenamed("n_differing", f"{version}_differing"), "row", "left")
-    nothing = F.lit("." * (3 * _WRITTEN_WIDTH - 1))
+        found = _differences(table, version).repartition(buckets, "bucket").groupBy("bucket").agg(
+            F.map_from_entries(F.collect_list(F.struct("row", "n_differing"))).alias("found"))
+        result = result.join(found, "bucket", "left").withColumn(f"{version}_differing", F.col("found")[F.col("row")]).drop("found")
 
     def likeness(version: str) -> Column:
         both, d = F.col("n_text") + F.col(f"n_{version}"), F.coalesce(f"{version}_differing", F.lit(0))
         return F.when(both + d == 0, 1.0).otherwise((both - d) / (both + d))
 
     return result.select(
-        *(F.col("given")[c].alias(c) for c in given), *(F.coalesce(c, nothing).alias(c) for c in new[:1 + len(printed)]),
+        *(F.col("given")[c].alias(c) for c in given), *new[:1 + len(printed)],
         *(c for v in versions for c in (F.coalesce(f"{v}_differing", F.lit(0)).alias(f"{v}_differing"), likeness(v).alias(f"{v}_likeness"))))

@@ -129,6 +129,19 @@ def test_paragraph_sketches(spark, nothing):
     assert fingerprints.compare_versions(texts.limit(0), ["other"], [], "place", 3).count() == 0
 
 
+def test_comparing_sketches_leaves_the_texts_where_they_are(spark):
+    texts = spark.range(50).selectExpr("id", "coalesce(id % 7, 0) AS place", "'a' AS text", "string(id) AS other")
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(broadcast, "-1")
+    try:
+        compared = fingerprints.compare_versions(texts, ["other"], ["other"], "place", 3)
+        plan = compared._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(broadcast)
+    # Only the numbers of differing paragraphs are dealt anew.
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("SortMergeJoin") == 1
+
+
 def test_short_texts_resemble_their_edited_versions(spark):
     # Made-up texts in one line, of which the second half is replaced.
     made = [(n, "".join(np.random.default_rng(n).choice(list("abcdefgh "), n))) for n in (100, 300, 397)]
